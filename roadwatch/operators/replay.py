@@ -1,0 +1,64 @@
+"""Watermark semantics of a micro-batch stream, evaluated over a whole table.
+
+A stream read in fixed arrival-time batches (batch ``b`` holds records that
+arrived in ``[b*s, (b+1)*s)`` epoch seconds) keeps, for every batch, a
+watermark equal to the greatest event time of all earlier batches minus a
+delay.  A pass is dropped when the UTC midnight that ends its day is at or
+before the watermark of its batch.
+
+Evaluated row by row this needs the running maximum over batches.  Instead:
+batch ``b'`` with greatest event time ``M`` closes every day ``d`` with
+``(d + 1) * 86400 <= M - delay``.  So each day has a *closing batch* -- the
+first batch that closes it -- and a pass of day ``d`` is dropped exactly when
+its batch comes after that closing batch.  Closing batches come from one
+aggregate per batch and a running minimum over the (few) distinct day
+numbers; the per-pass test is then an equi-join on the day number against a
+table with one row per day.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import Window
+
+from roadwatch.functions.temporal import SECONDS_PER_DAY
+from roadwatch.operators.sizing import bounded_broadcast
+
+
+def arrival_batch(ts: str = "arrival_time", seconds: int = 5):
+    """Batch number of an arrival instant, for batches of ``seconds``."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def keep_unclosed_days(passes: DataFrame, delay_seconds: int = 86400, batch_seconds: int = 5,
+                       arrival: str = "arrival_time") -> DataFrame:
+    """Passes that a watermarked stream keeps (see the module docstring)."""
+    staged = passes.select(
+        "*",
+        arrival_batch(arrival, batch_seconds).alias("_batch"),
+        F.floor(F.col("time") / F.lit(SECONDS_PER_DAY)).cast("long").alias("_day"),
+    )
+    per_batch = staged.groupBy("_batch").agg(F.max("time").alias("_max_time"))
+    # Batch b closes every day up to floor((max_time - delay) / 86400) - 1.
+    closes = per_batch.select(
+        "_batch",
+        (F.floor((F.col("_max_time") - F.lit(delay_seconds)) / F.lit(SECONDS_PER_DAY)) - 1)
+        .cast("long").alias("_upto"),
+    ).groupBy("_upto").agg(F.min("_batch").alias("_first"))
+    days = staged.select(F.col("_day").alias("_upto")).distinct().withColumn("_first", F.lit(None).cast("long"))
+    # Running minimum over day numbers, from the latest down: the first batch
+    # whose closing range reaches each day.  One row per distinct day number.
+    down = Window.orderBy(F.col("_upto").desc(), F.col("_first").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    closing = (
+        closes.unionByName(days)
+        .select("_upto", "_first", F.min("_first").over(down).alias("_closing"))
+        .where(F.col("_first").isNull())
+        .select(F.col("_upto").alias("_day"), "_closing")
+    )
+    kept = staged.join(bounded_broadcast(closing), "_day", "left").where(
+        F.col("_closing").isNull() | (F.col("_batch") <= F.col("_closing"))
+    )
+    return kept.drop("_batch", "_day", "_closing")

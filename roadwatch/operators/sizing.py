@@ -1,0 +1,22 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides (checkpoints, watched plates) are dimension-sized: thousands
+# to a few million rows.  Above this bound the join falls back to a shuffle
+# join, which adaptive execution may still turn into a broadcast at run time.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
+
+    Counting runs the (small) lookup plan once more; it reads at most
+    ``max_rows + 1`` rows, so the check stays cheap even when the side
+    turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
