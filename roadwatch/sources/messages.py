@@ -26,96 +26,98 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.operators.sizing import spread_small_scan
 from roadwatch.schema import DECODED_FIELDS, MESSAGE_KEY
 
 REQUIRED = ["car", "card", "road_id", "time", "speed"]
 OPTIONAL_TEXT = ["city_code", "county_code", "camera_id", "orientation"]
 
-_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# JSON text of an integer, and of any JSON number.
+_JSON_INTEGER = r"^-?[0-9]+$"
+_JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Text that holds a number: an integer, or a decimal with an optional exponent.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def _json_text(name: str) -> Column:
+    """The field's JSON text (``"abc"``, ``7``, ``null``), null when absent."""
+    return F.to_json(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
 
 
-def _present(v: Column, name: str) -> Column:
-    f = _field(v, name)
-    return f.isNotNull() & ~F.is_variant_null(f)
+def _is_string(j: Column) -> Column:
+    return j.startswith('"')
 
 
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
+def _string(name: str) -> Column:
+    return F.variant_get(F.col("_v"), f"$.{name}", "string")
 
 
-def _integer(v: Column, name: str) -> Column:
-    """The field as a long if it is a JSON integer or integer text, else null."""
-    kind = _kind(v, name)
-    as_text = F.variant_get(v, f"$.{name}", "string")
+def _integer(name: str) -> Column:
+    """A JSON integer, or a JSON string holding one; else null."""
+    j = F.col(f"_j_{name}")
+    text = _string(name)
     return (
-        F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(_INTEGER_TEXT), F.trim(as_text).try_cast("bigint"))
+        F.when(j.rlike(_JSON_INTEGER), j.try_cast("bigint"))
+        .when(_is_string(j) & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint"))
     )
 
 
-def _number(v: Column, name: str) -> Column:
-    """The field as a double if it is a JSON number or number text, else null."""
-    kind = _kind(v, name)
-    as_text = F.variant_get(v, f"$.{name}", "string")
-    numeric = kind.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+def _number(name: str) -> Column:
+    """Any JSON number, or a JSON string holding one; else null."""
+    j = F.col(f"_j_{name}")
+    text = _string(name)
     return (
-        F.when(numeric, F.try_variant_get(v, f"$.{name}", "double"))
-        .when((kind == "STRING") & as_text.rlike(_NUMBER_TEXT), F.trim(as_text).try_cast("double"))
+        F.when(j.rlike(_JSON_NUMBER), j.try_cast("double"))
+        .when(_is_string(j) & text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double"))
     )
 
 
-def _text(v: Column, name: str) -> Column:
-    """The field as exact text if it is a JSON string, else null."""
-    return F.when(_kind(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+def _text(name: str) -> Column:
+    """A JSON string's exact text; null for any other JSON type."""
+    return F.when(_is_string(F.col(f"_j_{name}")), _string(name))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded pass fields and a ``reason`` (null for valid records).
 
     Keeps the topic coordinates and ``value``; one output row per input row
-    (redeliveries are not removed here).
+    (redeliveries are not removed here).  Each field's JSON text is taken
+    once and its type read from that text.
     """
-    parsed = messages.select(
-        *[F.col(c) for c in ["topic", "kafka_partition", "kafka_offset", "arrival_time", "value"]],
-        F.try_parse_json(F.col("value")).alias("_v"),
+    coords = ["topic", "kafka_partition", "kafka_offset", "arrival_time", "value"]
+    parsed = messages.select(*coords, F.try_parse_json(F.col("value")).alias("_v"))
+    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    fields = REQUIRED + OPTIONAL_TEXT
+    texts = parsed.select(
+        *coords, "_v", is_object.alias("_object"), *[_json_text(f).alias(f"_j_{f}") for f in fields]
     )
-    v = F.col("_v")
-    is_object = v.isNotNull() & F.ltrim(F.col("value")).startswith("{")
-    decoded = parsed.select(
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        "arrival_time",
-        "value",
-        is_object.alias("_object"),
-        F.when(is_object, F.array(*[_present(v, f) for f in REQUIRED])).alias("_present"),
-        _text(v, "car").alias("car"),
-        *[_text(v, f).alias(f) for f in ["city_code", "county_code"]],
-        _integer(v, "card").alias("card"),
-        *[_text(v, f).alias(f) for f in ["camera_id", "orientation"]],
-        _integer(v, "road_id").alias("road_id"),
-        _integer(v, "time").alias("time"),
-        _number(v, "speed").alias("speed"),
-    )
-    all_present = F.forall(F.col("_present"), lambda x: x)
-    typed = F.col("car").isNotNull() & F.col("card").isNotNull() & F.col("road_id").isNotNull() \
-        & F.col("time").isNotNull() & F.col("speed").isNotNull()
+    missing = F.lit(False)
+    for f in REQUIRED:
+        j = F.col(f"_j_{f}")
+        missing = missing | j.isNull() | (j == "null")
+    decoded = {
+        "car": _text("car"),
+        "city_code": _text("city_code"),
+        "county_code": _text("county_code"),
+        "card": _integer("card"),
+        "camera_id": _text("camera_id"),
+        "orientation": _text("orientation"),
+        "road_id": _integer("road_id"),
+        "time": _integer("time"),
+        "speed": _number("speed"),
+    }
+    typed = texts.select(*coords, "_object", missing.alias("_missing"),
+                         *[e.alias(n) for n, e in decoded.items()])
+    bad = F.lit(False)
+    for f in REQUIRED:
+        bad = bad | F.col(f).isNull()
     reason = (
         F.when(~F.col("_object"), F.lit("malformed"))
-        .when(~all_present, F.lit("missing_field"))
-        .when(~typed, F.lit("bad_type"))
-    )
-    return decoded.select(
-        *["topic", "kafka_partition", "kafka_offset", "arrival_time", "value"],
-        *[F.col(c) for c in DECODED_FIELDS[4:]],
-        reason.alias("reason"),
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(bad, F.lit("bad_type"))
     )
+    return typed.select(*coords, *[F.col(c) for c in DECODED_FIELDS[4:]], reason.alias("reason"))
 
 
 def drop_redeliveries(records: DataFrame) -> DataFrame:
@@ -139,14 +141,24 @@ def decode_pass_messages(messages: DataFrame) -> DataFrame:
     """Typed passes of the topic, one row per distinct valid record.
 
     Decoding happens before the de-duplication shuffle, so the shuffle moves
-    narrow typed rows rather than raw JSON text.
+    narrow typed rows rather than raw JSON text.  The validity filter comes
+    after the de-duplication: a filter above the decoding projection would
+    be pushed below it and evaluate the decoding twice.
     """
-    return drop_redeliveries(valid_passes(classify_messages(messages)))
+    classified = classify_messages(spread_small_scan(messages))
+    distinct = drop_redeliveries(classified.select(*DECODED_FIELDS, "reason"))
+    return distinct.where(F.col("reason").isNull()).select(*DECODED_FIELDS)
 
 
 def pass_message_rejects(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct record that does not decode, with a reason."""
-    return drop_redeliveries(rejected_records(classify_messages(messages)))
+    classified = classify_messages(spread_small_scan(messages))
+    # Only rejects keep their text through the shuffle.
+    slim = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    distinct = drop_redeliveries(slim)
+    return distinct.where(F.col("reason").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "arrival_time", "value", "reason"
+    )
 
 
 def as_history(decoded: DataFrame) -> DataFrame:
