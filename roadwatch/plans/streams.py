@@ -20,8 +20,25 @@ TO_END = {"availableNow": True}
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str, start, **kwargs) -> str:
+    """Run one streaming job over the stored topic to its end.
+
+    A bounded run skips the empty micro-batch that would only evict
+    de-duplication state after the last data batch.
+    """
     out = run_dir(spark, name)
-    raw = topic_file_stream(spark, tables.table_glob(tables_dir, "pass_messages"))
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return _run_to_end(spark, tables_dir, out, start, **kwargs)
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run_to_end(spark: SparkSession, tables_dir: str, out: str, start, **kwargs) -> str:
+    # The stored topic is a few large files: spread each batch over all slots.
+    raw = topic_file_stream(spark, tables.table_glob(tables_dir, "pass_messages"),
+                            spread=spark.sparkContext.defaultParallelism)
     query = start(raw, f"{out}/tables", f"{out}/checkpoint", trigger=TO_END, **kwargs)
     query.awaitTermination()
     return f"{out}/tables"

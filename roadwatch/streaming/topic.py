@@ -14,12 +14,22 @@ from roadwatch.sources.messages import classify_messages
 REDELIVERY_HORIZON = "6 hours"
 
 
-def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files (a folder or a glob), read as a stream."""
+def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      spread: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet files (a folder or a glob), read as a stream.
+
+    A file stored as one row group is read by one task; ``spread`` > 1
+    distributes each micro-batch round-robin over that many tasks before
+    decoding.  A Kafka source needs no spread: it reads one task per topic
+    partition (or ``minPartitions``).
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if spread and spread > 1:
+        stream = stream.repartition(int(spread))
+    return stream
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
