@@ -69,3 +69,21 @@ def latest_merge(rows: DataFrame, key: str, order: list[str], carried: list[str]
     """Upsert merge: per key, the row greatest by ``order`` (nulls lowest)."""
     best = F.max(F.struct(*order, *[c for c in carried if c not in order])).alias("r")
     return rows.groupBy(key).agg(best).select(key, "r.*")
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Greatest ``version=N`` folder of a versioned table, or None if empty."""
+    try:
+        found = spark.read.parquet(table).select(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    return None if found is None else int(found)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write ``df`` as a new version; earlier versions stay readable."""
+    df.write.mode("overwrite").parquet(f"{table}/version={int(version)}")
+
+
+def read_version(spark: SparkSession, table: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{table}/version={int(version)}")

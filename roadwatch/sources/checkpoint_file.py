@@ -31,6 +31,21 @@ def _field(fields: Column, i: int) -> Column:
     return F.btrim(F.element_at(fields, i), F.lit(_BLANKS))
 
 
+def read_location_file(spark, path: str, load_id: int, loaded_at) -> DataFrame:
+    """One load of the location file (CSV text, no header, no quoting) as feed rows.
+
+    ``line_no`` follows the file's line order (increasing, not necessarily
+    consecutive), which is all the last-line-wins rule needs.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.lit(int(load_id)).alias("load_id"),
+        (F.monotonically_increasing_id() + F.lit(1)).alias("line_no"),
+        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add ``card, lon, lat`` (null when invalid) and ``reason`` (null when valid)."""
     fields = F.split(F.col("line"), ",", -1)
@@ -94,6 +109,18 @@ def checkpoint_dimension(feed: DataFrame, as_of=None) -> DataFrame:
     return _last_line_per_card(lines)
 
 
+def merge_load(dimension: DataFrame, feed: DataFrame) -> DataFrame:
+    """Upsert the valid lines of ``feed`` (one or more loads) into a stored
+    dimension (``card, lon, lat, load_id, line_no, loaded_at``).
+
+    A checkpoint's row is replaced by a later line, by ``(load_id,
+    line_no)``; checkpoints absent from the load keep their row.  Merging
+    the same load again changes nothing.
+    """
+    stored = dimension.select("card", "lon", "lat", "load_id", "line_no", "loaded_at")
+    return _last_line_per_card(stored.unionByName(valid_lines(feed)))
+
+
 def checkpoint_history(feed: DataFrame) -> DataFrame:
     """Location of each checkpoint as a function of time (a type-2 history).
 

@@ -78,19 +78,21 @@ def _text(name: str) -> Column:
     return F.when(_is_string(F.col(f"_j_{name}")), _string(name))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add the decoded pass fields and a ``reason`` (null for valid records).
+def decode_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Decode the JSON text column ``value`` into the nine pass fields.
 
-    Keeps the topic coordinates and ``value``; one output row per input row
-    (redeliveries are not removed here).  Each field's JSON text is taken
-    once and its type read from that text.
+    Returns the ``keep`` columns (default: every input column), the nine
+    fields and ``reason`` (null for a valid pass).  Each field's JSON text
+    is taken once and its type read from that text.
     """
-    coords = ["topic", "kafka_partition", "kafka_offset", "arrival_time", "value"]
-    parsed = messages.select(*coords, F.try_parse_json(F.col("value")).alias("_v"))
+    keep = list(df.columns) if keep is None else list(keep)
+    if "value" not in keep:
+        keep.append("value")
+    parsed = df.select(*keep, F.try_parse_json(F.col("value")).alias("_v"))
     is_object = F.col("_v").isNotNull() & F.ltrim(F.col("value")).startswith("{")
     fields = REQUIRED + OPTIONAL_TEXT
     texts = parsed.select(
-        *coords, "_v", is_object.alias("_object"), *[_json_text(f).alias(f"_j_{f}") for f in fields]
+        *keep, "_v", is_object.alias("_object"), *[_json_text(f).alias(f"_j_{f}") for f in fields]
     )
     missing = F.lit(False)
     for f in REQUIRED:
@@ -107,7 +109,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "time": _integer("time"),
         "speed": _number("speed"),
     }
-    typed = texts.select(*coords, "_object", missing.alias("_missing"),
+    typed = texts.select(*keep, "_object", missing.alias("_missing"),
                          *[e.alias(n) for n, e in decoded.items()])
     bad = F.lit(False)
     for f in REQUIRED:
@@ -117,7 +119,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("_missing"), F.lit("missing_field"))
         .when(bad, F.lit("bad_type"))
     )
-    return typed.select(*coords, *[F.col(c) for c in DECODED_FIELDS[4:]], reason.alias("reason"))
+    return typed.select(*keep, *[F.col(c) for c in DECODED_FIELDS[4:]], reason.alias("reason"))
+
+
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Topic records with the decoded pass fields and a ``reason`` (null for
+    valid records); one output row per input row (redeliveries kept)."""
+    coords = ["topic", "kafka_partition", "kafka_offset", "arrival_time", "value"]
+    return decode_values(messages, coords)
 
 
 def drop_redeliveries(records: DataFrame) -> DataFrame:
