@@ -44,16 +44,61 @@ def write_keyed(df: DataFrame, table: str, key: str, key_value) -> None:
     )
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _snapshot_root(table: str) -> str:
+    # A leading underscore hides the folder from reads of the table itself.
+    return f"{table}/_snapshot"
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """Batch id up to which ``table`` was compacted, or None."""
+    try:
+        found = spark.read.parquet(_snapshot_root(table)).select(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    return None if found is None else int(found)
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All batches of ``table``; an empty frame of ``schema`` if nothing was written yet.
 
     ``schema`` lists the data columns plus the partition columns (``batch_id``
     last), so reads never infer a schema and pruning applies to partitions.
+    After a compaction, the snapshot stands for every batch up to its id and
+    only later batches are read beside it.
     """
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = _read(spark, table, schema)
+    upto = latest_snapshot(spark, table)
+    if upto is None:
+        return rows
+    snap = _read(spark, f"{_snapshot_root(table)}/upto={upto}", schema)
+    return snap.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, merge, upto: int,
+            partition_by: tuple[str, ...] = ()) -> None:
+    """Fold every batch up to ``upto`` (a committed batch id) into a snapshot.
+
+    ``merge`` is the table's merge rule, returning the data and partition
+    columns of ``schema`` (without ``batch_id``); its result must merge with
+    later batches by the same rule (sums, unions and greatest rows do).
+    Nothing is deleted: readers simply stop reading the folded batches.
+    """
+    rows = read_batches(spark, table, schema).where(F.col("batch_id") <= F.lit(upto))
+    merged = merge(rows).withColumn("batch_id", F.lit(int(upto)).cast("long"))
+    cols = [f.name for f in schema.fields]
+    (
+        merged.select(*cols)
+        .write.mode("overwrite")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(f"{_snapshot_root(table)}/upto={int(upto)}")
+    )
 
 
 def with_batch_id(schema: T.StructType, *partition_cols: T.StructField) -> T.StructType:

@@ -92,6 +92,16 @@ def read_daily_flow(spark: SparkSession, out: str) -> DataFrame:
     return store.sum_merge(deltas, ["day", "card"], ["passes"]).select("day", "card", "passes")
 
 
+def compact_daily_flow(spark: SparkSession, out: str, upto: int) -> None:
+    """Fold the deltas of batches up to ``upto`` into one snapshot of totals."""
+    schema = store.with_batch_id(_FLOW_SCHEMA, _DAY)
+    store.compact(
+        spark, f"{out}/daily_flow", schema,
+        lambda rows: store.sum_merge(rows, ["day", "card"], ["passes"]).select("card", "passes", "day"),
+        upto, ("day",),
+    )
+
+
 # --- distinct vehicles per road and day (stored plate sets) ------------------------
 
 _MEMBER_SCHEMA = T.StructType([T.StructField("road_id", T.LongType()), T.StructField("car", T.StringType())])
@@ -126,6 +136,13 @@ def start_road_vehicles(raw: DataFrame, out: str, checkpoint: str, trigger: dict
     return _start(raw.transform(classify_messages), _with_rejects(out, body), checkpoint, trigger)
 
 
+def compact_road_members(spark: SparkSession, out: str, upto: int) -> None:
+    """Fold the members of batches up to ``upto`` into one snapshot of the sets."""
+    schema = store.with_batch_id(_MEMBER_SCHEMA, _DAY)
+    store.compact(spark, f"{out}/members", schema,
+                  lambda rows: rows.select("road_id", "car", "day").distinct(), upto, ("day",))
+
+
 def read_road_members(spark: SparkSession, out: str) -> DataFrame:
     schema = store.with_batch_id(_MEMBER_SCHEMA, _DAY)
     return store.read_batches(spark, f"{out}/members", schema).select("day", "road_id", "car")

@@ -149,3 +149,26 @@ def test_restart_resumes_from_last_commit(spark, root, topic_files, scratch):
     want = flow.daily_flow(topic.decoded_passes(spark, f"{root}/{SCALE}"), "card")
     assert partial < want.agg(F.sum("passes")).first()[0]
     assert spark_rows(jobs.read_daily_flow(spark, out)) == spark_rows(want)
+
+
+def test_compaction_keeps_results(spark, root, topic_files, scratch):
+    from tests.streamkit import hide, reveal
+    import os
+
+    files = sorted(os.path.join(topic_files, f) for f in os.listdir(topic_files) if f.startswith("part-"))
+    later = files[2:]
+    hide(later)
+    try:
+        out, ck = f"{scratch}/tables", f"{scratch}/checkpoint"
+        q = run(spark, topic_files, jobs.start_road_vehicles, out, ck)
+        upto = q.lastProgress["batchId"]
+        jobs.compact_road_members(spark, out, upto)
+        q = run(spark, topic_files, jobs.start_daily_flow, f"{scratch}/t2", f"{scratch}/c2")
+        jobs.compact_daily_flow(spark, f"{scratch}/t2", q.lastProgress["batchId"])
+    finally:
+        reveal(later, 3_000_000)
+    run(spark, topic_files, jobs.start_road_vehicles, out, ck)
+    run(spark, topic_files, jobs.start_daily_flow, f"{scratch}/t2", f"{scratch}/c2")
+    decoded = topic.decoded_passes(spark, f"{root}/{SCALE}")
+    assert spark_rows(jobs.read_road_vehicles(spark, out)) == spark_rows(flow.daily_vehicles(decoded, "road_id"))
+    assert spark_rows(jobs.read_daily_flow(spark, f"{scratch}/t2")) == spark_rows(flow.daily_flow(decoded, "card"))
