@@ -9,56 +9,80 @@ before the watermark of its batch.
 Evaluated row by row this needs the running maximum over batches.  Instead:
 batch ``b'`` with greatest event time ``M`` closes every day ``d`` with
 ``(d + 1) * 86400 <= M - delay``.  So each day has a *closing batch* -- the
-first batch that closes it -- and a pass of day ``d`` is dropped exactly when
-its batch comes after that closing batch.  Closing batches come from one
-aggregate per batch and a running minimum over the (few) distinct day
-numbers; the per-pass test is then an equi-join on the day number against a
-table with one row per day.
+first batch that closes it -- and a pass of day ``d`` is kept exactly when
+its batch is not after that closing batch.
+
+Passes are first reduced to *parts*: one row per arrival batch, event day
+and the job's grouping key, with the greatest event time and the job's
+measures.  The parts are written once to the shared checkpoint folder; the
+closing batches come from them with one aggregate per batch and a running
+minimum over the (few) distinct day numbers, and the parts are then
+filtered by an equi-join on the day against a table with one row per day.
+The topic is decoded once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from roadwatch.functions.temporal import SECONDS_PER_DAY
 from roadwatch.operators.sizing import bounded_broadcast
+from roadwatch.session import shared_dir
 
 
-def arrival_batch(ts: str = "arrival_time", seconds: int = 5):
+def arrival_batch(ts: str = "arrival_time", seconds: int = 5) -> Column:
     """Batch number of an arrival instant, for batches of ``seconds``."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def keep_unclosed_days(passes: DataFrame, delay_seconds: int = 86400, batch_seconds: int = 5,
-                       arrival: str = "arrival_time") -> DataFrame:
-    """Passes that a watermarked stream keeps (see the module docstring)."""
-    staged = passes.select(
-        "*",
-        arrival_batch(arrival, batch_seconds).alias("_batch"),
-        F.floor(F.col("time") / F.lit(SECONDS_PER_DAY)).cast("long").alias("_day"),
+def parts(passes: DataFrame, keys: list[str], measures: list[Column], batch_seconds: int = 5,
+          arrival: str = "arrival_time") -> DataFrame:
+    """Per arrival batch, UTC day number and ``keys``: greatest time and ``measures``."""
+    day = F.floor(F.col("time") / F.lit(SECONDS_PER_DAY)).cast("long")
+    return passes.groupBy(arrival_batch(arrival, batch_seconds).alias("_batch"), day.alias("_day"), *keys).agg(
+        F.max("time").alias("_max_time"), *measures
     )
-    per_batch = staged.groupBy("_batch").agg(F.max("time").alias("_max_time"))
+
+
+def closing_batches(batch_days: DataFrame, delay_seconds: int = 86400) -> DataFrame:
+    """Per day number present, the first batch whose watermark closes it.
+
+    ``batch_days`` has ``_batch, _day, _max_time``.  A day no batch closes
+    gets null.  One row per distinct day number.
+    """
+    per_batch = batch_days.groupBy("_batch").agg(F.max("_max_time").alias("_max_time"))
     # Batch b closes every day up to floor((max_time - delay) / 86400) - 1.
     closes = per_batch.select(
         "_batch",
         (F.floor((F.col("_max_time") - F.lit(delay_seconds)) / F.lit(SECONDS_PER_DAY)) - 1)
         .cast("long").alias("_upto"),
     ).groupBy("_upto").agg(F.min("_batch").alias("_first"))
-    days = staged.select(F.col("_day").alias("_upto")).distinct().withColumn("_first", F.lit(None).cast("long"))
-    # Running minimum over day numbers, from the latest down: the first batch
-    # whose closing range reaches each day.  One row per distinct day number.
+    days = batch_days.select(F.col("_day").alias("_upto")).distinct().withColumn("_first", F.lit(None).cast("long"))
+    # Running minimum over day numbers, from the latest down.  The table has
+    # one row per distinct day number, so the single ordering stays small.
     down = Window.orderBy(F.col("_upto").desc(), F.col("_first").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    closing = (
+    return (
         closes.unionByName(days)
         .select("_upto", "_first", F.min("_first").over(down).alias("_closing"))
         .where(F.col("_first").isNull())
         .select(F.col("_upto").alias("_day"), "_closing")
     )
-    kept = staged.join(bounded_broadcast(closing), "_day", "left").where(
+
+
+def keep_unclosed(parts_df: DataFrame, delay_seconds: int = 86400) -> DataFrame:
+    """Parts that a watermarked stream keeps, with ``_day`` as a column."""
+    shared_dir(parts_df.sparkSession)
+    stored = parts_df.checkpoint()
+    closing = bounded_broadcast(closing_batches(stored, delay_seconds))
+    kept = stored.join(closing, "_day", "left").where(
         F.col("_closing").isNull() | (F.col("_batch") <= F.col("_closing"))
     )
-    return kept.drop("_batch", "_day", "_closing")
+    return kept.drop("_closing")
+
+
+def day_of(day_number: str = "_day") -> Column:
+    return F.date_from_unix_date(F.col(day_number).cast("int"))

@@ -120,8 +120,15 @@ def sliding_checkpoint_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_checkpoint_flow_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sliding checkpoint flow with zero rows for idle minutes of seen checkpoints."""
-    return windows.fill_idle_windows(sliding_checkpoint_flow(spark, tables_dir), "card", 60)
+    """Sliding checkpoint flow with zero rows for idle minutes of seen checkpoints.
+
+    The series run to the latest window end, which is the last window
+    holding the latest pass: taken from the greatest event time (a scalar
+    over one column) rather than from the windows themselves.
+    """
+    passes = _history(spark, tables_dir)
+    until = windows.last_window_end(passes, 300, 60)
+    return windows.fill_idle_windows(windows.sliding_count(passes, "card", 300, 60), "card", 60, until)
 
 
 def checkpoint_peak_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,10 +40,13 @@ def test_closed_day_drops_late_passes(spark):
     from roadwatch.sources.messages import decode_pass_messages
 
     decoded = decode_pass_messages(spark.createDataFrame(_records(), MESSAGE_SCHEMA))
-    kept = replay.keep_unclosed_days(decoded)
-    vehicles = {str(r.day): r.vehicles for r in flow.daily_vehicles(kept, "road_id").collect()}
+    seen = replay.keep_unclosed(replay.parts(decoded, ["road_id", "car"], []))
+    vehicles = {str(r.day): r.n for r in seen.groupBy(replay.day_of().alias("day")).agg(
+        F.count_distinct("car").alias("n")).collect()}
     assert vehicles["2024-03-04"] == 2
-    passes = {str(r.day): r.passes for r in flow.daily_flow(kept, "card").collect()}
+    counted = replay.keep_unclosed(replay.parts(decoded, ["card"], [F.count(F.lit(1)).alias("passes")]))
+    passes = {str(r.day): r.n for r in counted.groupBy(replay.day_of().alias("day")).agg(
+        F.sum("passes").alias("n")).collect()}
     assert passes == {"2024-03-04": 3, "2024-03-07": 2}
     nolimit = {str(r.day): r.vehicles for r in flow.daily_vehicles(decoded, "road_id").collect()}
     assert nolimit["2024-03-04"] == 3
