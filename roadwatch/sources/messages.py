@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.sizing import spread_small_scan
-from roadwatch.schema import DECODED_FIELDS
+from roadwatch.schema import DECODED_FIELDS, MESSAGE_KEY
 
 REQUIRED = ["car", "card", "road_id", "time", "speed"]
 OPTIONAL_TEXT = ["city_code", "county_code", "camera_id", "orientation"]
@@ -130,14 +130,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """One row per record key.
+    """One row per record key; redelivered copies are identical, so any copy serves.
 
-    A redelivered record repeats its key, arrival time and value exactly, so
-    its decoded rows are identical and ``distinct`` removes the copies.  That
-    plans as a hash aggregate on the row (with a map-side partial step),
-    where de-duplicating on the key alone would sort every row to pick one.
+    De-duplicating on the key keeps the decoded fields and ``reason`` out of
+    the grouping, so a later filter on ``reason`` cannot be pushed below the
+    de-duplication into the decoding projection (where it would decode
+    every record twice).
     """
-    return records.distinct()
+    return records.dropDuplicates(MESSAGE_KEY)
 
 
 def valid_passes(classified: DataFrame) -> DataFrame:
