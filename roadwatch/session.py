@@ -5,17 +5,23 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (event days are computed
 # from epoch seconds, but timestamps print in the session zone), adaptive
-# execution for runtime re-planning and skew splitting.
+# execution for runtime re-planning and skew splitting, and streaming state
+# kept in RocksDB (on local disk, checkpointed as change logs) so that
+# de-duplication state can exceed executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -35,7 +41,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in DEFAULT_CONF.items():
         if key == "spark.ui.enabled":
             continue
-        spark.conf.set(key, value)
+        try:
+            spark.conf.set(key, value)
+        except AnalysisException:
+            # Static settings cannot change in a running session; keep its own.
+            continue
     return spark
 
 
