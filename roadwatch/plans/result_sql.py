@@ -24,7 +24,7 @@ def statement(name: str) -> str:
     return _REF.sub(lambda m: statement(m.group(1)), text)
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
     return {n: statement(n) for n in names if n not in PARTS}

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 from roadwatch.operators import dimension
-from roadwatch.plans import reference
+from roadwatch.plans import dimensions
 from roadwatch.sources import archive, checkpoint_file, tables
 from tests.compare import spark_rows
 
@@ -17,7 +17,7 @@ def test_loads_one_at_a_time_equal_all_loads(spark, root, scratch):
     before = spark_rows(dimension.current(spark, table))
     dimension.load_into(spark, feed.where(f"load_id = {loads[-1]}"), table)
     assert spark_rows(dimension.current(spark, table)) == before
-    assert before == spark_rows(reference.checkpoint_dimension_load(spark, d))
+    assert before == spark_rows(dimensions.checkpoint_dimension_load(spark, d))
 
 
 def test_location_file_reader(spark, scratch):

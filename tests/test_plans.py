@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadwatch.plans import history, reference, topic
+from roadwatch.plans import dimensions, history, topic
 
 JOBS = [
     (history, n) for n in [
@@ -20,7 +20,7 @@ JOBS = [
 ] + [(topic, n) for n in [
     "decode_pass_messages", "pass_message_rejects", "redelivered_messages", "late_arrival_profile",
     "live_daily_flow_keys", "daily_checkpoint_flow_watermarked", "daily_road_vehicles_watermarked",
-]] + [(reference, n) for n in [
+]] + [(dimensions, n) for n in [
     "checkpoint_dimension_load", "checkpoint_dimension_as_of", "checkpoint_line_rejects",
     "watchlist_snapshot", "watchlist_intervals",
 ]]

@@ -24,7 +24,7 @@ def test_encode_passes_round_trip(spark, root):
 
 def test_sighting_trails_brute_force(spark, root):
     d = f"{root}/odd"
-    from roadwatch.plans.reference import watchlist_snapshot
+    from roadwatch.plans.dimensions import watchlist_snapshot
 
     listed = {r.car for r in watchlist_snapshot(spark, d).collect()}
     rows = [r for r in tables.pass_history(spark, d).collect() if r.car in listed]
@@ -96,7 +96,9 @@ def test_expiry_window(spark):
 
     base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
     table = spark.createDataFrame([(1, base + dt.timedelta(hours=23))], "card long, last_write timestamp")
-    live = lambda h: serving.live_keys(table, F.lit(base + dt.timedelta(hours=h))).count()
+    def live(hours):
+        return serving.live_keys(table, F.lit(base + dt.timedelta(hours=hours))).count()
+
     assert live(46) == 1 and live(47) == 0
 
 
