@@ -124,3 +124,15 @@ def test_roster_and_vehicles_agree(spark, root):
         assert list(r.cars) == sorted(set(r.cars), key=lambda s: s.encode("utf-8")) and r.vehicles == len(r.cars)
     hashed = {(r.day, r.road_id): r for r in history.pseudonymised_road_roster(spark, d).collect()}
     assert {k: r.vehicles for k, r in hashed.items()} == {k: r.vehicles for k, r in roster.items()}
+
+
+def test_flow_laws(spark, root):
+    d = f"{root}/odd"
+    rows = tables.pass_history(spark, d).count()
+    for job in (history.daily_checkpoint_flow, history.daily_checkpoint_flow_local):
+        assert job(spark, d).agg(F.sum("passes")).first()[0] == rows
+    top = history.busiest_checkpoints_daily(spark, d)
+    assert top.groupBy("day").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+    vehicles = history.daily_road_vehicles(spark, d).alias("v")
+    speed = history.road_daily_speed(spark, d)
+    assert vehicles.count() >= speed.count()

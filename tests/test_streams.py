@@ -172,3 +172,15 @@ def test_compaction_keeps_results(spark, root, topic_files, scratch):
     decoded = topic.decoded_passes(spark, f"{root}/{SCALE}")
     assert spark_rows(jobs.read_road_vehicles(spark, out)) == spark_rows(flow.daily_vehicles(decoded, "road_id"))
     assert spark_rows(jobs.read_daily_flow(spark, f"{scratch}/t2")) == spark_rows(flow.daily_flow(decoded, "card"))
+
+
+def test_batch_preview_prints_first_documents(spark, root, topic_files, scratch, capfd):
+    feed = tables.table_path(f"{root}/{SCALE}", "checkpoint_feed")
+    out = f"{scratch}/tables"
+    run(spark, topic_files, jobs.start_search_documents, out, f"{scratch}/checkpoint", feed_path=feed, preview_rows=3)
+    shown = jobs.read_preview(spark, out)
+    per_batch = {r.batch_id: r.n for r in shown.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    assert per_batch and all(n <= 3 for n in per_batch.values())
+    docs = {r.id for r in jobs.read_search_documents(spark, out).select("id").collect()}
+    assert {r.id for r in shown.select("id").collect()} <= docs
+    assert shown.columns[:3] == ["id", "car", "camera_id"]
