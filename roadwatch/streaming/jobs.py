@@ -92,16 +92,6 @@ def read_daily_flow(spark: SparkSession, out: str) -> DataFrame:
     return store.sum_merge(deltas, ["day", "card"], ["passes"]).select("day", "card", "passes")
 
 
-def compact_daily_flow(spark: SparkSession, out: str, upto: int) -> None:
-    """Fold the deltas of batches up to ``upto`` into one snapshot of totals."""
-    schema = store.with_batch_id(_FLOW_SCHEMA, _DAY)
-    store.compact(
-        spark, f"{out}/daily_flow", schema,
-        lambda rows: store.sum_merge(rows, ["day", "card"], ["passes"]).select("card", "passes", "day"),
-        upto, ("day",),
-    )
-
-
 # --- distinct vehicles per road and day (stored plate sets) ------------------------
 
 _MEMBER_SCHEMA = T.StructType([T.StructField("road_id", T.LongType()), T.StructField("car", T.StringType())])
@@ -136,13 +126,6 @@ def start_road_vehicles(raw: DataFrame, out: str, checkpoint: str, trigger: dict
     return _start(raw.transform(classify_messages), _with_rejects(out, body), checkpoint, trigger)
 
 
-def compact_road_members(spark: SparkSession, out: str, upto: int) -> None:
-    """Fold the members of batches up to ``upto`` into one snapshot of the sets."""
-    schema = store.with_batch_id(_MEMBER_SCHEMA, _DAY)
-    store.compact(spark, f"{out}/members", schema,
-                  lambda rows: rows.select("road_id", "car", "day").distinct(), upto, ("day",))
-
-
 def read_road_members(spark: SparkSession, out: str) -> DataFrame:
     schema = store.with_batch_id(_MEMBER_SCHEMA, _DAY)
     return store.read_batches(spark, f"{out}/members", schema).select("day", "road_id", "car")
@@ -390,3 +373,66 @@ def start_road_vehicles_watermarked(raw: DataFrame, out: str, checkpoint: str, t
 
     stream = _watermarked(raw, lateness_seconds, ["road_id", "car"])
     return _start(stream, handle, checkpoint, trigger)
+
+
+# --- compaction -------------------------------------------------------------------------------
+
+
+def _tables() -> dict:
+    """Per result table: (schema with batch_id, merge rule, partition columns)."""
+    flow_panes = store.with_batch_id(T.StructType([T.StructField("card", T.LongType())] + _PANE_COUNT.fields))
+    speed_panes = store.with_batch_id(T.StructType([T.StructField("road_id", T.LongType())] + _PANE_SPEED.fields))
+    return {
+        "daily_flow": (
+            store.with_batch_id(_FLOW_SCHEMA, _DAY),
+            lambda r: store.sum_merge(r, ["day", "card"], ["passes"]).select("card", "passes", "day"),
+            ("day",),
+        ),
+        "members": (
+            store.with_batch_id(_MEMBER_SCHEMA, _DAY),
+            lambda r: r.select("road_id", "car", "day").distinct(),
+            ("day",),
+        ),
+        "flow_panes": (
+            flow_panes,
+            lambda r: store.sum_merge(r, ["pane", "card"], ["n"]).select("card", "pane", "n"),
+            (),
+        ),
+        "speed_panes": (
+            speed_panes,
+            lambda r: store.sum_merge(r, ["pane", "road_id"], ["speed_sum", "n"]).select("road_id", "pane", "speed_sum", "n"),
+            (),
+        ),
+        "sketches": (
+            store.with_batch_id(_SKETCH_SCHEMA, _DAY),
+            lambda r: r.groupBy("day", "road_id").agg(F.hll_union_agg("sketch").alias("sketch")).select("road_id", "sketch", "day"),
+            ("day",),
+        ),
+        "documents": (
+            store.with_batch_id(_CANDIDATE_SCHEMA),
+            lambda r: documents.pick_documents(r.drop("batch_id"), _DOC_ORDER).select(*_CANDIDATE_SCHEMA.fieldNames()),
+            (),
+        ),
+        "trail": (store.with_batch_id(_TRAIL_SCHEMA), lambda r: r.drop("batch_id"), ()),
+        "history": (
+            store.with_batch_id(HISTORY_SCHEMA, _DAY),
+            lambda r: r.drop("batch_id"),
+            ("day",),
+        ),
+    }
+
+
+def compact_table(spark: SparkSession, out: str, table: str, upto: int) -> None:
+    """Fold the batches of ``<out>/<table>`` up to committed batch ``upto`` into a snapshot."""
+    schema, merge, partition_by = _tables()[table]
+    store.compact(spark, f"{out}/{table}", schema, merge, upto, partition_by)
+
+
+def compact_daily_flow(spark: SparkSession, out: str, upto: int) -> None:
+    """Fold the deltas of batches up to ``upto`` into one snapshot of totals."""
+    compact_table(spark, out, "daily_flow", upto)
+
+
+def compact_road_members(spark: SparkSession, out: str, upto: int) -> None:
+    """Fold the members of batches up to ``upto`` into one snapshot of the sets."""
+    compact_table(spark, out, "members", upto)

@@ -184,3 +184,17 @@ def test_batch_preview_prints_first_documents(spark, root, topic_files, scratch,
     docs = {r.id for r in jobs.read_search_documents(spark, out).select("id").collect()}
     assert {r.id for r in shown.select("id").collect()} <= docs
     assert shown.columns[:3] == ["id", "car", "camera_id"]
+
+
+@pytest.mark.parametrize("start,table,read,kwargs", [
+    (jobs.start_sliding_flow, "flow_panes", jobs.read_sliding_flow, {}),
+    (jobs.start_road_speed, "speed_panes", jobs.read_road_speed, {}),
+    (jobs.start_road_vehicles_approx, "sketches", jobs.read_road_vehicles_approx, {}),
+    (jobs.start_land_history, "history", jobs.read_landed_history, {}),
+])
+def test_compaction_of_each_table(spark, topic_files, scratch, start, table, read, kwargs):
+    out, ck = f"{scratch}/tables", f"{scratch}/checkpoint"
+    q = run(spark, topic_files, start, out, ck, **kwargs)
+    before = spark_rows(read(spark, out), digits=10)
+    jobs.compact_table(spark, out, table, q.lastProgress["batchId"] - 1)
+    assert spark_rows(read(spark, out), digits=10) == before
