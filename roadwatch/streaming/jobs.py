@@ -260,7 +260,7 @@ def start_search_documents(raw: DataFrame, out: str, checkpoint: str, feed_path:
     def body(valid: DataFrame, batch_id: int) -> None:
         feed = valid.sparkSession.read.schema(FEED_SCHEMA).parquet(feed_path)
         located = locate_as_of(valid, checkpoint_file.checkpoint_history(feed), "arrival_time", on_missing)
-        picked = documents.pick_documents(documents.with_document_id(located), _DOC_ORDER)
+        picked = documents.pick_documents(located, _DOC_ORDER)
         picked = picked.select(*_CANDIDATE_SCHEMA.fieldNames())
         store.write_batch(picked, f"{out}/documents", batch_id)
         if preview_rows:

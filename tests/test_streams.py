@@ -92,7 +92,7 @@ def test_search_documents_stream_equals_batch_rule(spark, root, topic_files, scr
 
     decoded = topic.decoded_passes(spark, f"{root}/{SCALE}")
     located = locate_as_of(decoded, checkpoint_history(tables.checkpoint_feed(spark, f"{root}/{SCALE}")))
-    picked = documents.pick_documents(documents.with_document_id(located), ["arrival_time", "card", "camera_id", "speed"])
+    picked = documents.pick_documents(located, ["arrival_time", "card", "camera_id", "speed"])
     want = documents.shape_documents(picked)
     got = jobs.read_search_documents(spark, out)
     assert spark_rows(got) == spark_rows(want)
