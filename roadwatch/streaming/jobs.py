@@ -337,18 +337,31 @@ def _day_end(tz: str = "UTC"):
 
 
 def _watermarked(raw: DataFrame, lateness_seconds: int, keys: list[str]) -> DataFrame:
-    """Valid passes with ``day_end``; rows of closed days are dropped by Spark.
+    """Decoded records with ``day_end``; rows of closed days are dropped by Spark.
 
     The watermark is put on ``day_end`` (the UTC midnight ending the pass's
     day).  Day ends lie on the day grid, so a delay of ``lateness + 1 day``
     on ``day_end`` closes exactly the days whose end is at or before the
     greatest event time minus ``lateness``.  De-duplicating on ``keys`` plus
     ``day_end`` both drops passes of closed days and evicts their state.
+
+    Rejected records (no event time) take the day of their arrival, and
+    ``reason`` is part of the key, so a reject never stands in for a valid
+    pass.  The validity filter is applied by the batch handler, above the
+    de-duplication, where it cannot be pushed into the decoding.
     """
-    classified = classify_messages(raw).where(F.col("reason").isNull())
+    classified = classify_messages(raw)
+    arrival_day_end = F.timestamp_seconds(
+        (F.floor(F.unix_seconds("arrival_time") / F.lit(SECONDS_PER_DAY)) + 1) * F.lit(SECONDS_PER_DAY)
+    )
+    day_end = F.coalesce(_day_end(), arrival_day_end)
     delay = f"{lateness_seconds + SECONDS_PER_DAY} seconds"
-    staged = classified.select(*DECODED_FIELDS, _day_end().alias("day_end"))
-    return staged.withWatermark("day_end", delay).dropDuplicates(keys + ["day_end"])
+    staged = classified.select(*DECODED_FIELDS, "reason", day_end.alias("day_end"))
+    return staged.withWatermark("day_end", delay).dropDuplicates(keys + ["reason", "day_end"])
+
+
+def _valid(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("reason").isNull())
 
 
 def start_daily_flow_watermarked(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -356,7 +369,7 @@ def start_daily_flow_watermarked(raw: DataFrame, out: str, checkpoint: str, trig
     """Daily checkpoint flow that drops passes for days already closed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(flow.daily_flow(batch, "card"), f"{out}/daily_flow", batch_id, ("day",))
+        store.write_batch(flow.daily_flow(_valid(batch), "card"), f"{out}/daily_flow", batch_id, ("day",))
 
     stream = _watermarked(raw, lateness_seconds, ["topic", "kafka_partition", "kafka_offset"])
     return _start(stream, handle, checkpoint, trigger)
@@ -368,7 +381,7 @@ def start_road_vehicles_watermarked(raw: DataFrame, out: str, checkpoint: str, t
     bounded streaming state and new members written per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("road_id", "car", event_day("time").alias("day"))
+        fresh = _valid(batch).select("road_id", "car", event_day("time").alias("day"))
         store.write_batch(fresh, f"{out}/members", batch_id, ("day",))
 
     stream = _watermarked(raw, lateness_seconds, ["road_id", "car"])

@@ -33,6 +33,11 @@ def _records():
         for car, t in passes:
             rows.append(_record(offset, car, t, arrival0 + 5 * b + 1))
             offset += 1
+    # Made-up rejects in the first batch: undecodable text, and a pass of
+    # plate B on day 1 whose speed is not a number.
+    at = dt.datetime.fromtimestamp(arrival0 + 2, dt.timezone.utc)
+    rows.insert(0, ("passes", 1, 0, at, "{bad"))
+    rows.insert(0, ("passes", 1, 1, at, f'{{"car":"B","card":1,"road_id":7,"time":{D1 + 50},"speed":"n/a"}}'))
     return rows
 
 
@@ -62,6 +67,7 @@ def test_streaming_watermark_matches_replay(spark, scratch):
     os.makedirs(folder)
     records = _records()
     sizes = [len(b) for b in BATCHES]
+    sizes[0] += 2
     start = 0
     for i, n in enumerate(sizes):
         chunk = records[start:start + n]
