@@ -23,8 +23,14 @@ def read_pass_lines(spark: SparkSession, path: str, stream: bool = False) -> Dat
 
 
 def decode_pass_lines(lines: DataFrame) -> DataFrame:
-    """Decoded lines: ``source_file``, the nine pass fields, ``value`` and ``reason``."""
-    return decode_values(lines, ["source_file", "value"])
+    """Decoded lines: ``source_file``, the nine pass fields, ``value`` and ``reason``.
+
+    The decoded row is emitted through a generator: a later filter on
+    ``reason`` then stays above the decoding, where Catalyst would otherwise
+    inline the decoding into the filter and run it twice per line.
+    """
+    decoded = decode_values(lines, ["source_file", "value"])
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def archived_passes(spark: SparkSession, path: str) -> DataFrame:
