@@ -198,3 +198,19 @@ def test_compaction_of_each_table(spark, topic_files, scratch, start, table, rea
     before = spark_rows(read(spark, out), digits=10)
     jobs.compact_table(spark, out, table, q.lastProgress["batchId"] - 1)
     assert spark_rows(read(spark, out), digits=10) == before
+
+
+def test_compaction_of_documents_and_trails(spark, root, topic_files, scratch):
+    feed = tables.table_path(f"{root}/{SCALE}", "checkpoint_feed")
+    edits = tables.table_path(f"{root}/{SCALE}", "watchlist_edits")
+    out = f"{scratch}/docs"
+    q = run(spark, topic_files, jobs.start_search_documents, out, f"{scratch}/c1", feed_path=feed)
+    before = spark_rows(jobs.read_search_documents(spark, out))
+    jobs.compact_table(spark, out, "documents", q.lastProgress["batchId"] - 1)
+    assert spark_rows(jobs.read_search_documents(spark, out)) == before
+    out = f"{scratch}/trail"
+    q = run(spark, topic_files, jobs.start_watchlist_trail, out, f"{scratch}/c2", edits_path=edits)
+    before = {r.car: (r.sightings, sorted(r.trail)) for r in jobs.read_watchlist_trails(spark, out).collect()}
+    jobs.compact_table(spark, out, "trail", q.lastProgress["batchId"] - 1)
+    after = {r.car: (r.sightings, sorted(r.trail)) for r in jobs.read_watchlist_trails(spark, out).collect()}
+    assert after == before
