@@ -45,6 +45,14 @@ class SubstringHashes:
         """Hash of ``buffer[start:end]`` for each pair of offsets; equal bytes give equal hashes."""
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
+    def factors(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The prefix sum and the inverse power at some offsets.
+
+        ``(sum at end - sum at start) * inverse at start`` is a plain hash of
+        the bytes between two of them, for comparing many substrings cheaply.
+        """
+        return self._sums[at], self._inverse[at]
+
     def of_length(self, length: int) -> np.ndarray:
         """Hash of every substring of ``length`` bytes, by start offset."""
         count = len(self._sums) - length
