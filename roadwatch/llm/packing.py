@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # tokens, some more for attention over long ones, and a fixed part.
 COSTS = {length: length * (1 + length / 65_536) + 64 for length in (512, 1024, 2048, 4096)}
 
+# Documents that are packed together.
+ROUND = 100_000
+
 
 def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and the capacity of each bin.
@@ -53,24 +56,37 @@ def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray,
     return bins, np.array(capacities)[np.searchsorted(capacities, np.array(used, np.int64))]
 
 
+def _rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches joined to about ``ROUND`` documents, so that a task's memory is bounded."""
+    held = []
+    for rows in batches:
+        held.append(rows)
+        if sum(map(len, held)) >= ROUND:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _pack(costs: Mapping[int, float]):
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"id": [], "n": []}, dtype="int64"), *batches], ignore_index=True)
-        most, total = max(costs), rows["n"].to_numpy(np.int64)
-        parts = -(-total // most)
-        row = np.repeat(np.arange(len(rows)), parts)
-        start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
-        size = np.minimum(total[row] - start, most)
-        bins, capacities = best_fit(size, costs)
-        placed = pd.DataFrame({"bin": bins, "id": rows["id"].to_numpy()[row], "start": start, "tokens": size})
-        base = TaskContext.get().partitionId() << 32
-        placed = placed.sort_values("bin", kind="stable")
-        cuts = np.searchsorted(placed["bin"], np.arange(len(capacities) + 1))
-        records = placed[["id", "start", "tokens"]].to_dict("records")
-        yield pd.DataFrame({
-            "sequence": base + np.arange(len(capacities)), "length": capacities,
-            "tokens": np.bincount(bins, size, len(capacities)).astype(np.int64),
-            "parts": [records[a:b] for a, b in zip(cuts, cuts[1:])]})
+        most, base = max(costs), TaskContext.get().partitionId() << 32
+        for rows in _rounds(batches):
+            total = rows["n"].to_numpy(np.int64)
+            parts = -(-total // most)
+            row = np.repeat(np.arange(len(rows)), parts)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
+            size = np.minimum(total[row] - start, most)
+            bins, capacities = best_fit(size, costs)
+            order = np.argsort(bins, kind="stable")
+            placed = pd.DataFrame({"id": rows["id"].to_numpy()[row], "start": start, "tokens": size}).iloc[order]
+            cuts = np.searchsorted(bins[order], np.arange(len(capacities) + 1))
+            records = placed.to_dict("records")
+            yield pd.DataFrame({
+                "sequence": base + np.arange(len(capacities)), "length": capacities,
+                "tokens": np.bincount(bins, size, len(capacities)).astype(np.int64),
+                "parts": [records[a:b] for a, b in zip(cuts, cuts[1:])]})
+            base += len(capacities)
     return pack_partition
 
 
@@ -79,8 +95,9 @@ def pack_documents(sizes: DataFrame, costs: Mapping[int, float] = COSTS) -> Data
 
     A document longer than the longest sequence is cut into full sequences
     and a rest.  Those without tokens, or with a null number, need no place.
-    Each partition is packed on its own, so that nothing moves and every task
-    stays small; it leaves a few sequences unfilled.
+    Each partition is packed on its own, a large number of documents at a
+    time, so that nothing moves and every task stays small; each time leaves
+    a few sequences unfilled.
 
     Returns ``sequence`` (a number), its ``length``, the ``tokens`` it holds,
     and ``parts``: of which document, from which token, how many.

@@ -16,7 +16,7 @@ from roadwatch.llm.encode import ranges
 from roadwatch.llm.texts import text_runs
 from roadwatch.llm.words import words
 
-RUN_BYTES = 32_000_000
+RUN_BYTES = 16_000_000
 # Stands between words that are encoded together; it must be a token of its own.
 _BETWEEN = "\x01"
 
@@ -42,8 +42,9 @@ class WordEncoder:
         self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+        # A few at a time: the library's results take many times the room of the ids.
+        return [np.array(e.ids, np.uint32) for start in range(0, len(texts), 16)
+                for e in self._tokenizer.encode_batch_fast(texts[start:start + 16], add_special_tokens=False)]
 
     def _learn(self, new: list[str], keys: np.ndarray) -> None:
         """Encode words not seen before."""
