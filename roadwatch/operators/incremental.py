@@ -11,6 +11,8 @@ counts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,10 @@ def merge_received(history: DataFrame, table: str, dates: list | None = None) ->
     """
     rows = history.withColumn("received_date", received_date())
     if dates is not None:
+        # Also as a range of the stored column, which prunes the scan.
+        first = dt.datetime.combine(min(dates), dt.time(), dt.timezone.utc)
+        end = dt.datetime.combine(max(dates), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+        rows = rows.where((F.col("received_at") >= first) & (F.col("received_at") < end))
         rows = rows.where(F.col("received_date").isin(list(dates)))
     counts = rows.groupBy("received_date", event_day("time").alias("day"), "card").agg(
         F.count(F.lit(1)).alias("passes")

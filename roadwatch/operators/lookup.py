@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sizing import bounded_broadcast
 
 ON_MISSING = ("keep", "drop", "error")
 
@@ -19,11 +18,11 @@ def locate(passes: DataFrame, dimension: DataFrame, on_missing: str = "keep") ->
 
     ``on_missing``: ``keep`` (null location), ``drop`` (leave the pass out) or
     ``error`` (raise before anything is returned, so nothing is written).
-    The dimension is broadcast when its size is within the proven bound.
+    Spark broadcasts the dimension if it is small enough.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
-    dim = bounded_broadcast(dimension.select("card", "lon", "lat"))
+    dim = dimension.select("card", "lon", "lat")
     if on_missing == "error":
         unknown = passes.select("card").join(dim.select("card"), "card", "left_anti")
         if not unknown.isEmpty():
@@ -43,7 +42,7 @@ def locate_as_of(passes: DataFrame, history: DataFrame, at: str = "arrival_time"
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
-    hist = bounded_broadcast(history.select("card", "lon", "lat", "valid_from", "valid_until"))
+    hist = history.select("card", "lon", "lat", "valid_from", "valid_until")
     p = passes.alias("p")
     h = hist.alias("h")
     cond = (

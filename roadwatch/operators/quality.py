@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.temporal import epoch_seconds_exact, event_day
-from roadwatch.operators.sizing import bounded_broadcast
+from roadwatch.functions.temporal import event_day
 
 
 def unknown_checkpoint_passes(passes: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def unknown_checkpoint_passes(passes: DataFrame, dimension: DataFrame) -> DataFr
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
-    known = bounded_broadcast(dimension.select("card"))
+    known = dimension.select("card")
     return per_card.join(known, "card", "left_anti")
 
 
@@ -31,13 +30,14 @@ def late_arrival_profile(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
     ``delay`` is arrival minus event time in fractional seconds; late counts
     are for delays above 10 minutes, 1 hour and 24 hours.
     """
-    delay = epoch_seconds_exact("arrival_time") - F.col("time")
+    micros = F.unix_micros("arrival_time") - F.col("time") * 1_000_000
+    delay = micros / 1_000_000
     return decoded.groupBy(event_day("time", tz).alias("day"), "card").agg(
         F.count(F.lit(1)).alias("passes"),
         F.count(F.when(delay > 600, 1)).alias("late_10m"),
         F.count(F.when(delay > 3600, 1)).alias("late_1h"),
         F.count(F.when(delay > 86400, 1)).alias("late_24h"),
-        F.max(delay).alias("max_delay"),
+        (F.max(micros) / 1_000_000).alias("max_delay"),
     )
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from roadwatch.functions.temporal import SECONDS_PER_DAY
-from roadwatch.operators.sizing import bounded_broadcast
 from roadwatch.session import shared_dir
 
 
@@ -77,7 +76,7 @@ def keep_unclosed(parts_df: DataFrame, delay_seconds: int = 86400) -> DataFrame:
     """Parts that a watermarked stream keeps, with ``_day`` as a column."""
     shared_dir(parts_df.sparkSession)
     stored = parts_df.checkpoint()
-    closing = bounded_broadcast(closing_batches(stored, delay_seconds))
+    closing = closing_batches(stored, delay_seconds)
     kept = stored.join(closing, "_day", "left").where(
         F.col("_closing").isNull() | (F.col("_batch") <= F.col("_closing"))
     )

@@ -44,10 +44,17 @@ def write_keyed(df: DataFrame, table: str, key: str, key_value) -> None:
     )
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A table not written yet is empty; any other fault is raised."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -60,7 +67,8 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     """Batch id up to which ``table`` was compacted, or None."""
     try:
         found = spark.read.parquet(_snapshot_root(table)).select(F.max("upto")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return None
     return None if found is None else int(found)
 
@@ -120,7 +128,8 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     """Greatest ``version=N`` folder of a versioned table, or None if empty."""
     try:
         found = spark.read.parquet(table).select(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return None
     return None if found is None else int(found)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.encoding import encode_pass
-from roadwatch.operators.sizing import bounded_broadcast
 
 
 def hits(passes: DataFrame, plates: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def hits(passes: DataFrame, plates: DataFrame) -> DataFrame:
     Repeats are kept; null plates never match.  The list is broadcast when
     its size is within the proven bound.
     """
-    return passes.join(bounded_broadcast(plates.select("car").distinct()), "car", "left_semi")
+    return passes.join(plates.select("car").distinct(), "car", "left_semi")
 
 
 def hits_at_arrival(passes: DataFrame, periods: DataFrame, at: str = "arrival_time") -> DataFrame:
@@ -24,7 +23,7 @@ def hits_at_arrival(passes: DataFrame, periods: DataFrame, at: str = "arrival_ti
     ``periods`` are listing periods (``car, listed_from, listed_until``); a
     plate's periods never overlap, so each pass matches at most once.
     """
-    per = bounded_broadcast(periods.select("car", "listed_from", "listed_until")).alias("w")
+    per = periods.select("car", "listed_from", "listed_until").alias("w")
     p = passes.alias("p")
     cond = (
         (F.col("p.car") == F.col("w.car"))

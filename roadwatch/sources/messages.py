@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sizing import spread_small_scan
 from roadwatch.schema import DECODED_FIELDS, MESSAGE_KEY
 
 REQUIRED = ["car", "card", "road_id", "time", "speed"]
@@ -45,6 +44,10 @@ def _json_text(name: str) -> Column:
     return F.to_json(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
 
 
+def _type(name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+
+
 def _is_string(j: Column) -> Column:
     return j.startswith('"')
 
@@ -58,7 +61,8 @@ def _integer(name: str) -> Column:
     j = F.col(f"_j_{name}")
     text = _string(name)
     return (
-        F.when(j.rlike(_JSON_INTEGER), j.try_cast("bigint"))
+        # 7.0 is written as 7 again, but its type is still that of a decimal.
+        F.when(j.rlike(_JSON_INTEGER) & (_type(name) == "BIGINT"), j.try_cast("bigint"))
         .when(_is_string(j) & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint"))
     )
 
@@ -88,8 +92,11 @@ def decode_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = list(df.columns) if keep is None else list(keep)
     if "value" not in keep:
         keep.append("value")
-    parsed = df.select(*keep, F.try_parse_json(F.col("value")).alias("_v"))
-    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    # As the only element of an array, so that text after the object shows.
+    listed = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).alias("_list"))
+    parsed = listed.select(*keep, F.variant_get("_list", "$[0]", "variant").alias("_v"),
+                           F.variant_get("_list", "$[1]", "variant").isNull().alias("_alone"))
+    is_object = F.col("_v").isNotNull() & F.col("_alone") & F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$")
     fields = REQUIRED + OPTIONAL_TEXT
     texts = parsed.select(
         *keep, "_v", is_object.alias("_object"), *[_json_text(f).alias(f"_j_{f}") for f in fields]
@@ -160,14 +167,14 @@ def decode_pass_messages(messages: DataFrame) -> DataFrame:
     after the de-duplication: a filter above the decoding projection would
     be pushed below it and evaluate the decoding twice.
     """
-    classified = classify_messages(spread_small_scan(messages))
+    classified = classify_messages(messages)
     distinct = drop_redeliveries(classified.select(*DECODED_FIELDS, "reason"))
     return distinct.where(F.col("reason").isNull()).select(*DECODED_FIELDS)
 
 
 def pass_message_rejects(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct record that does not decode, with a reason."""
-    classified = classify_messages(spread_small_scan(messages))
+    classified = classify_messages(messages)
     # Only rejects keep their text through the shuffle.
     slim = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     distinct = drop_redeliveries(slim)

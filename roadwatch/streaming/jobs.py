@@ -24,7 +24,7 @@ from roadwatch.operators.lookup import locate_as_of
 from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA
 from roadwatch.sources import checkpoint_file, watchlist
 from roadwatch.sources.messages import classify_messages
-from roadwatch.streaming.topic import REDELIVERY_HORIZON, distinct_records
+from roadwatch.streaming.topic import distinct_records
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -78,13 +78,13 @@ _FLOW_SCHEMA = T.StructType([T.StructField("card", T.LongType()), T.StructField(
 
 
 def start_daily_flow(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     tz: str = "UTC", horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                     tz: str = "UTC") -> StreamingQuery:
     """Running passes per checkpoint per event day; late passes credit their own day."""
 
     def body(valid: DataFrame, batch_id: int) -> None:
         store.write_batch(flow.daily_flow(valid, "card", tz), f"{out}/daily_flow", batch_id, ("day",))
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_daily_flow(spark: SparkSession, out: str) -> DataFrame:
@@ -98,7 +98,7 @@ _MEMBER_SCHEMA = T.StructType([T.StructField("road_id", T.LongType()), T.StructF
 
 
 def start_road_vehicles(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                        tz: str = "UTC", horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                        tz: str = "UTC") -> StreamingQuery:
     """Per road and day, the set of plates seen (``members``) and its size.
 
     Each batch adds the plates not yet stored for their road and day.  The
@@ -149,8 +149,7 @@ def _pane(by_arrival: bool, slide: int):
 
 
 def start_sliding_flow(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                       slide: int = 60, by_arrival: bool = False,
-                       horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                       slide: int = 60, by_arrival: bool = False) -> StreamingQuery:
     """Per-checkpoint pane counts; windows are assembled on read.
 
     Panes add up, so a late pass simply adds to its panes and every window
@@ -161,7 +160,7 @@ def start_sliding_flow(raw: DataFrame, out: str, checkpoint: str, trigger: dict
         panes = valid.groupBy(_pane(by_arrival, slide).alias("pane"), "card").agg(F.count(F.lit(1)).alias("n"))
         store.write_batch(panes, f"{out}/flow_panes", batch_id)
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_sliding_flow(spark: SparkSession, out: str, size: int = 300, slide: int = 60) -> DataFrame:
@@ -171,15 +170,14 @@ def read_sliding_flow(spark: SparkSession, out: str, size: int = 300, slide: int
 
 
 def start_road_speed(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     slide: int = 10, by_arrival: bool = False,
-                     horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                     slide: int = 10, by_arrival: bool = False) -> StreamingQuery:
     """Per-road pane sums of speed and counts; windows are assembled on read."""
 
     def body(valid: DataFrame, batch_id: int) -> None:
         panes = windows.speed_panes(valid, "road_id", slide, _pane(by_arrival, slide))
         store.write_batch(panes, f"{out}/speed_panes", batch_id)
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_road_speed(spark: SparkSession, out: str, size: int = 600, slide: int = 10) -> DataFrame:
@@ -198,7 +196,7 @@ _TRAIL_SCHEMA = T.StructType(
 
 
 def start_watchlist_trail(raw: DataFrame, out: str, checkpoint: str, edits_path: str,
-                          trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Append every pass of a plate listed at its arrival to that plate's trail.
 
     The edit log is re-read for every batch, so edits reach the next batch;
@@ -211,7 +209,7 @@ def start_watchlist_trail(raw: DataFrame, out: str, checkpoint: str, edits_path:
         hit_rows = watch.hits_at_arrival(valid, watchlist.intervals(edits))
         store.write_batch(watch.trail_entries(hit_rows), f"{out}/trail", batch_id)
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_trail_entries(spark: SparkSession, out: str) -> DataFrame:
@@ -245,8 +243,7 @@ _CANDIDATE_SCHEMA = T.StructType(
 
 
 def start_search_documents(raw: DataFrame, out: str, checkpoint: str, feed_path: str,
-                           trigger: dict | None = None, on_missing: str = "keep",
-                           horizon: str = REDELIVERY_HORIZON, preview_rows: int = 0) -> StreamingQuery:
+                           trigger: dict | None = None, on_missing: str = "keep", preview_rows: int = 0) -> StreamingQuery:
     """Locate each pass and upsert one document per plate and second.
 
     The checkpoint file is re-read for every batch; each pass takes the
@@ -268,7 +265,7 @@ def start_search_documents(raw: DataFrame, out: str, checkpoint: str, feed_path:
             shown.show(preview_rows, truncate=False)
             store.write_batch(shown, f"{out}/preview", batch_id)
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_search_documents(spark: SparkSession, out: str) -> DataFrame:
@@ -284,8 +281,7 @@ def read_preview(spark: SparkSession, out: str) -> DataFrame:
 # --- landing the topic as pass history ----------------------------------------------------
 
 
-def start_land_history(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                       horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+def start_land_history(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each valid record once to a day-partitioned pass history."""
 
     def body(valid: DataFrame, batch_id: int) -> None:
@@ -294,7 +290,7 @@ def start_land_history(raw: DataFrame, out: str, checkpoint: str, trigger: dict
         )
         store.write_batch(landed, f"{out}/history", batch_id, ("day",))
 
-    return _start(distinct_records(raw, horizon), _with_rejects(out, body), checkpoint, trigger)
+    return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
 
 
 def read_landed_history(spark: SparkSession, out: str) -> DataFrame:
@@ -337,7 +333,7 @@ def _day_end(tz: str = "UTC"):
 
 
 def _watermarked(raw: DataFrame, lateness_seconds: int, keys: list[str]) -> DataFrame:
-    """Decoded records with ``day_end``; rows of closed days are dropped by Spark.
+    """Valid passes with ``day_end``; rows of closed days are dropped by Spark.
 
     The watermark is put on ``day_end`` (the UTC midnight ending the pass's
     day).  Day ends lie on the day grid, so a delay of ``lateness + 1 day``
@@ -345,23 +341,15 @@ def _watermarked(raw: DataFrame, lateness_seconds: int, keys: list[str]) -> Data
     greatest event time minus ``lateness``.  De-duplicating on ``keys`` plus
     ``day_end`` both drops passes of closed days and evicts their state.
 
-    Rejected records (no event time) take the day of their arrival, and
-    ``reason`` is part of the key, so a reject never stands in for a valid
-    pass.  The validity filter is applied by the batch handler, above the
-    de-duplication, where it cannot be pushed into the decoding.
+    Records that don't decode are left out first, so that they can't close a
+    day.  The generator keeps that filter above the decoding, which would
+    otherwise run twice.
     """
-    classified = classify_messages(raw)
-    arrival_day_end = F.timestamp_seconds(
-        (F.floor(F.unix_seconds("arrival_time") / F.lit(SECONDS_PER_DAY)) + 1) * F.lit(SECONDS_PER_DAY)
-    )
-    day_end = F.coalesce(_day_end(), arrival_day_end)
+    classified = classify_messages(raw).select(*DECODED_FIELDS, "reason")
+    decoded = classified.select(F.inline(F.array(F.struct(*classified.columns))))
+    valid = decoded.where(F.col("reason").isNull()).drop("reason").withColumn("day_end", _day_end())
     delay = f"{lateness_seconds + SECONDS_PER_DAY} seconds"
-    staged = classified.select(*DECODED_FIELDS, "reason", day_end.alias("day_end"))
-    return staged.withWatermark("day_end", delay).dropDuplicates(keys + ["reason", "day_end"])
-
-
-def _valid(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("reason").isNull())
+    return valid.withWatermark("day_end", delay).dropDuplicates([*keys, "day_end"])
 
 
 def start_daily_flow_watermarked(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -369,7 +357,7 @@ def start_daily_flow_watermarked(raw: DataFrame, out: str, checkpoint: str, trig
     """Daily checkpoint flow that drops passes for days already closed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(flow.daily_flow(_valid(batch), "card"), f"{out}/daily_flow", batch_id, ("day",))
+        store.write_batch(flow.daily_flow(batch, "card"), f"{out}/daily_flow", batch_id, ("day",))
 
     stream = _watermarked(raw, lateness_seconds, ["topic", "kafka_partition", "kafka_offset"])
     return _start(stream, handle, checkpoint, trigger)
@@ -381,7 +369,7 @@ def start_road_vehicles_watermarked(raw: DataFrame, out: str, checkpoint: str, t
     bounded streaming state and new members written per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _valid(batch).select("road_id", "car", event_day("time").alias("day"))
+        fresh = batch.select("road_id", "car", event_day("time").alias("day"))
         store.write_batch(fresh, f"{out}/members", batch_id, ("day",))
 
     stream = _watermarked(raw, lateness_seconds, ["road_id", "car"])

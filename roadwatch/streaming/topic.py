@@ -8,28 +8,13 @@ from pyspark.sql import functions as F
 from roadwatch.schema import MESSAGE_KEY, MESSAGE_SCHEMA
 from roadwatch.sources.messages import classify_messages
 
-# How long after a record's arrival a redelivered copy is still recognised.
-# Copies repeat the arrival time exactly, so the de-duplication state only
-# needs to cover the consumer's replay distance.
-REDELIVERY_HORIZON = "6 hours"
 
-
-def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                      spread: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files (a folder or a glob), read as a stream.
-
-    A file stored as one row group is read by one task; ``spread`` > 1
-    distributes each micro-batch round-robin over that many tasks before
-    decoding.  A Kafka source needs no spread: it reads one task per topic
-    partition (or ``minPartitions``).
-    """
+def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet files (a folder or a glob), read as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(path)
-    if spread and spread > 1:
-        stream = stream.repartition(int(spread))
-    return stream
+    return reader.parquet(path)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
@@ -55,13 +40,14 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     )
 
 
-def distinct_records(raw: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def distinct_records(raw: DataFrame) -> DataFrame:
     """Classified records with redelivered copies removed.
 
-    Decoding runs first (stateless), and ``value`` is kept only for rejects,
-    so the de-duplication state and shuffle carry narrow rows.  The state is
-    bounded by a watermark on arrival time.
+    A record is new until its topic, partition and offset have been seen,
+    however late it comes, so the keys of all records stay in the streaming
+    state (in RocksDB, on disk).  Decoding runs first, and ``value`` is kept
+    only for rejects, so the shuffle carries narrow rows.
     """
     classified = classify_messages(raw)
     slim = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return slim.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return slim.dropDuplicates(MESSAGE_KEY)

@@ -69,3 +69,17 @@ def test_decoded_and_rejects_partition_the_records(spark, root):
     reasons = {r.reason for r in messages.pass_message_rejects(topic).select("reason").distinct().collect()}
     assert reasons <= {"malformed", "missing_field", "bad_type"}
     assert messages.pass_message_rejects(topic).where(F.col("value").isNull() & (F.col("reason") != "malformed")).count() == 0
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    values = [f"{GOOD} xyz", f"{GOOD}}}", f"{GOOD}{GOOD}", f"{GOOD},{GOOD}", f"\n\t{GOOD}\n", GOOD.replace('"car"', '"road_id":1,"car"', 1),
+              GOOD.replace("315148,", "315148.0,"), GOOD.replace("315148,", "3.15148e5,")]
+    assert _reasons(spark, values) == ["malformed"] * 4 + [None, None, "bad_type", "bad_type"]
+
+
+def test_greatest_delay_is_exact_to_the_microsecond(spark):
+    from roadwatch.operators.quality import late_arrival_profile
+
+    at = dt.datetime(2024, 3, 4, 0, 0, 3, 141593, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(at, 1, 1709510400)], "arrival_time timestamp, card long, time long")
+    assert late_arrival_profile(rows).first()["max_delay"] == 3.141593
