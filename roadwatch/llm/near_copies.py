@@ -80,7 +80,8 @@ def _unite(percent: int):
 
 def _links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between alike documents within each group (``bucket, part, id``)."""
-    texts = docs.select("id", "text")
+    # The same plan whatever the number of groups: the groups of a large corpus can't be broadcast.
+    texts = docs.select("id", "text").hint("merge")
     return groups.join(texts, "id").groupBy("bucket", "part").applyInPandas(_unite(percent), "a long, b long")
 
 
