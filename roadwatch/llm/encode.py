@@ -20,7 +20,7 @@ from roadwatch.llm.bytehash import SubstringHashes, joined
 from roadwatch.llm.pieces import Group, Vocabulary, lattices
 from roadwatch.llm.texts import text_runs
 
-RUN_BYTES = 32_000_000
+RUN_BYTES = 8_000_000
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
