@@ -56,7 +56,9 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = pieces.read_vocabulary(tokenizer_path(PIECES))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("hash"))
     encoded = encode.encode(docs.select("doc_id", "text", "hash"), vocabulary)
-    kept = encoded.select(F.struct("row.doc_id", "row.hash", "ids").alias("row"), "ids")
+    # Stored, so that a task doesn't hold the workers of both steps.
+    ids = stored(encoded.select("row.doc_id", "row.hash", "ids"), "piece_ids")
+    kept = ids.select(F.struct("doc_id", "hash", "ids").alias("row"), "ids")
     return encode.decode(kept, vocabulary).select(
         "row.doc_id", F.size("row.ids").alias("n_tokens"), "row.ids",
         (F.xxhash64("text") == F.col("row.hash")).alias("round_trip"))
