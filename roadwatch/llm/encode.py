@@ -20,6 +20,10 @@ from roadwatch.llm.bytehash import SubstringHashes, joined
 from roadwatch.llm.pieces import Group, Vocabulary, lattices
 from roadwatch.llm.texts import text_runs
 
+# Bytes encoded at once, and ids decoded at once: some 250 MB of arrays at most.
+ENCODE_BYTES, DECODE_IDS = 2_000_000, 500_000
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``starts[0], starts[0] + 1, ...`` for ``sizes[0]`` numbers, and so on."""
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -85,7 +89,7 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary, scores: np.nda
 def _encode(vocabulary: Vocabulary):
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scores(vocabulary)
-        for batch in text_runs(batches, "text"):
+        for batch in text_runs(batches, "text", ENCODE_BYTES):
             ids, offsets = encode_texts(batch.column("text").to_pylist(), vocabulary, scores)
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
             lists = pc.if_else(pc.is_valid(batch.column("text")), lists, pa.scalar(None, lists.type))
@@ -94,13 +98,14 @@ def _encode(vocabulary: Vocabulary):
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """``row`` (the input row) and ``ids``, the whole text as piece ids.
+    """``row`` (the input row without its text) and ``ids``, the whole text as piece ids.
 
     As in SentencePiece, a space is put before the text; an empty text has no
     ids and a null text has null.  What no piece holds is spelt in bytes, so
     that ``decode`` gives back every text exactly.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_column].alias("text"))
+    others = F.struct(*[docs[c] for c in docs.columns if c != text_column])
+    rows = docs.select(others.alias("row"), docs[text_column].alias("text"))
     return rows.mapInArrow(_encode(vocabulary), f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
 
 
@@ -111,7 +116,7 @@ def _decode(vocabulary: Vocabulary):
             data[piece] = bytes([byte])
         sizes = np.array([len(d) for d in data])
         starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(data), np.uint8)
-        for batch in batches:
+        for batch in text_runs(batches, "ids", DECODE_IDS):
             lists = batch.column("ids")
             ids = lists.flatten().to_numpy()
             ends = np.append(0, np.cumsum(sizes[ids]))

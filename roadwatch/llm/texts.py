@@ -14,10 +14,12 @@ RUN_BYTES = 4_000_000
 def text_runs(batches: Iterator[pa.RecordBatch], column: str, limit: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each part take about ``limit`` bytes, or one longer text.
 
-    Every text stays whole.
+    Every text stays whole.  A column of lists is cut by the number of elements.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        texts = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+        sizes = pc.fill_null(length(texts), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
