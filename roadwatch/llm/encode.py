@@ -21,7 +21,7 @@ from roadwatch.llm.pieces import Group, Vocabulary, lattices
 from roadwatch.llm.texts import text_runs
 
 # Bytes encoded at once, and ids decoded at once: a few tens of MB of arrays, unless one text is longer.
-ENCODE_BYTES, DECODE_IDS = 500_000, 250_000
+ENCODE_BYTES, DECODE_IDS = 500_000, 500_000
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
