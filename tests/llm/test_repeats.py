@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -46,6 +47,39 @@ def test_later_copies_of_a_passage_go(spark):
         1: (rows[0][1], 0), 2: ("Other words.", 2), 3: ("Yes. No.", 0), 4: ("Yes. No.", 0), 5: (None, 0), None: (passage, 0)}
 
 
+def test_passages_of_short_sentences_and_of_scripts_without_spaces_go(spark):
+    # Made-up lines.
+    passages = ["Stop!\nWait!\nListen now!\nRun!\nHide!\nGo home!\nSleep!\nWake!\nEat it!\nDone!\n",
+                "One two three four five six seven eight nine ten eleven. Yes. No. ",
+                "今日は朝から雨が降っています。午後には晴れるでしょう。明日は友達と山へ行きます。",
+                "วันนี้ฝนตกตั้งแต่เช้า ตอนบ่ายอากาศจะดีขึ้น พรุ่งนี้เราจะไปเที่ยวภูเขา "]
+    for passage in passages:
+        rows = [(1, f"Own. {passage}", None, None, 0), (2, f"Other.\n{passage}Last.", None, None, 0), (3, "Yes. No. Done!", None, None, 0)]
+        found = repeated_sentences.drop_repeated_sentences(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r["row"]["doc_id"]: r["kept_text"] for r in found} == {1: rows[0][1], 2: "Other.\nLast.", 3: rows[2][1]}
+
+
+def test_removed_sentences_are_those_of_all_repeated_passages(spark):
+    draw = random.Random(4)
+    texts = [[f"{'abc'[draw.randrange(3)] * draw.choice([1, 1, 2])}{' x' * draw.choice([0, 0, 1, 4])}." for _ in range(draw.randrange(30))]
+             for _ in range(40)]
+    seen, gone = set(), {}
+    for i, text in enumerate(texts):
+        gone[i] = set()
+        for a in range(len(text)):
+            for b in range(a + 2, len(text) + 1):
+                passage = " ".join(text[a:b])
+                if len(passage.split()) >= 12:
+                    if passage in seen:
+                        gone[i].update(range(a, b))
+                    seen.add(passage)
+    docs = spark.createDataFrame([(i, " ".join(t), None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = repeated_sentences.drop_repeated_sentences(docs).collect()
+    assert any(gone.values())
+    assert {r["row"]["doc_id"]: r["kept_text"].split() for r in found} == {
+        i: " ".join(s for k, s in enumerate(t) if k not in gone[i]).split() for i, t in enumerate(texts)}
+
+
 def test_odd_and_empty_tables(spark):
     assert repeated_sentences.drop_repeated_sentences(odd_documents(spark)).count() == len(odd_texts())
     for job in (repeated_sentences.drop_repeated_sentences, repeated_spans.remove_repeats):
