@@ -47,8 +47,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_tokens(docs: DataFrame) -> DataFrame:
     """Sequences of the permitted lengths that hold every document's tokens and its end token."""
     # Stored, so that a task doesn't hold the workers of both steps.
-    sizes = stored(_word_tokens(docs).select("id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens")), "token_counts")
-    return pack_documents(sizes)
+    return pack_documents(stored(_word_tokens(docs), "tokens"))
 
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,17 +6,21 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.encode import ranges
+from roadwatch.llm.texts import text_runs
+
 # Permitted sequence lengths in tokens, and what a sequence of each costs: its
 # tokens, some more for attention over long ones, and a fixed part.
 COSTS = {length: length * (1 + length / 65_536) + 64 for length in (512, 1024, 2048, 4096)}
 
-# Documents that are packed together.
-ROUND = 100_000
+# Documents that are packed together, and the bytes of their tokens.
+ROUND, ROUND_BYTES = 100_000, 16_000_000
 
 
 def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,53 +60,68 @@ def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray,
     return bins, np.array(capacities)[np.searchsorted(capacities, np.array(used, np.int64))]
 
 
-def _rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches joined to about ``ROUND`` documents, so that a task's memory is bounded."""
+def _rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined to about ``ROUND`` documents or ``ROUND_BYTES``, so that a task's memory is bounded."""
     held = []
     for rows in batches:
         held.append(rows)
-        if sum(map(len, held)) >= ROUND:
-            yield pd.concat(held, ignore_index=True)
+        if sum(map(len, held)) >= ROUND or sum(x.nbytes for x in held) >= ROUND_BYTES:
+            yield pa.Table.from_batches(held)
             held = []
     if held:
-        yield pd.concat(held, ignore_index=True)
+        yield pa.Table.from_batches(held)
+
+
+def _slices(tokens: pa.ChunkedArray, row: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The ids of all parts, one after another."""
+    ids, offsets, reached = [], [], 0
+    for chunk in tokens.chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:chunk.offset + len(chunk) + 1].astype(np.int64) // 4
+        ids.append(np.frombuffer(chunk.buffers()[2], "<i4", ends[-1] - ends[0], ends[0] * 4))
+        offsets.append(ends[:-1] - ends[0] + reached)
+        reached += len(ids[-1])
+    return np.concatenate(ids)[ranges(np.concatenate(offsets)[row] + start, size)]
 
 
 def _pack(costs: Mapping[int, float]):
-    def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most, base = max(costs), TaskContext.get().partitionId() << 32
-        for rows in _rounds(batches):
-            total = rows["n"].to_numpy(np.int64)
+        for rows in _rounds(text_runs(batches, "tokens", ROUND_BYTES)):
+            total = pc.binary_length(rows["tokens"]).to_numpy() // 4
             parts = -(-total // most)
             row = np.repeat(np.arange(len(rows)), parts)
             start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
             size = np.minimum(total[row] - start, most)
             bins, capacities = best_fit(size, costs)
             order = np.argsort(bins, kind="stable")
-            placed = pd.DataFrame({"id": rows["id"].to_numpy()[row], "start": start, "tokens": size}).iloc[order]
+            row, start, size = row[order], start[order], size[order]
             cuts = np.searchsorted(bins[order], np.arange(len(capacities) + 1))
-            records = placed.to_dict("records")
-            yield pd.DataFrame({
-                "sequence": base + np.arange(len(capacities)), "length": capacities,
-                "tokens": np.bincount(bins, size, len(capacities)).astype(np.int64),
-                "parts": [records[a:b] for a, b in zip(cuts, cuts[1:])]})
+            filled = np.append(0, np.cumsum(size))[cuts]
+            places = pa.StructArray.from_arrays(
+                [rows["id"].combine_chunks().take(pa.array(row)), pa.array(start), pa.array(size)], ["id", "start", "tokens"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(base + np.arange(len(capacities))), pa.array(capacities), pa.array(np.diff(filled)),
+                pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), places),
+                pa.ListArray.from_arrays(pa.array(filled.astype(np.int32)), pa.array(_slices(rows["tokens"], row, start, size)))],
+                ["sequence", "length", "tokens", "parts", "ids"])
             base += len(capacities)
     return pack_partition
 
 
-def pack_documents(sizes: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
-    """Pack documents (``id, n_tokens``) into sequences of the permitted lengths.
+def pack_documents(docs: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
+    """Pack documents (``id, tokens``: 32-bit integers) into sequences of the permitted lengths.
 
     A document longer than the longest sequence is cut into full sequences
-    and a rest.  Those without tokens, or with a null number, need no place.
+    and a rest.  Those without tokens, or with null ones, need no place.
     Each partition is packed on its own, a large number of documents at a
     time, so that nothing moves and every task stays small; each time leaves
     a few sequences unfilled.
 
-    Returns ``sequence`` (a number), its ``length``, the ``tokens`` it holds,
-    and ``parts``: of which document, from which token, how many.
+    Returns ``sequence`` (a number), its ``length``, the number of ``tokens``
+    it holds, ``parts``: of which document, from which token, how many, and
+    ``ids``: the tokens of all parts in this order.
     """
-    rows = sizes.select("id", F.col("n_tokens").cast("long").alias("n")).where("n > 0")
+    rows = docs.select("id", "tokens").where(F.octet_length("tokens") > 0)
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(_pack(costs), "sequence long, length long, tokens long, "
-                                          f"parts array<struct<id:{kind},start:bigint,tokens:bigint>>")
+    return rows.mapInArrow(_pack(costs), "sequence long, length long, tokens long, "
+                                         f"parts array<struct<id:{kind},start:bigint,tokens:bigint>>, ids array<int>")

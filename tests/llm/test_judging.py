@@ -56,7 +56,9 @@ def test_language_of_held_out_texts(spark):
 
 def test_sequences_hold_every_token_once(spark):
     sizes = [(i, n) for i, n in enumerate([0, None, 1, 511, 512, 513, 9000, 4096, *np.random.default_rng(2).integers(1, 3000, 500).tolist()])]
-    found = packing.pack_documents(spark.createDataFrame(sizes, "id long, n_tokens long").coalesce(1)).collect()
+    tokens = {i: np.arange(n, dtype="<i4") * 1000 + i for i, n in sizes if n is not None}
+    docs = [(i, None if n is None else tokens[i].tobytes()) for i, n in sizes]
+    found = packing.pack_documents(spark.createDataFrame(docs, "id long, tokens binary").coalesce(1)).collect()
     places = sorted((p["id"], p["start"], p["tokens"]) for r in found for p in r["parts"])
     reached = {}
     for i, start, size in places:
@@ -66,6 +68,7 @@ def test_sequences_hold_every_token_once(spark):
     for r in found:
         assert r["tokens"] == sum(p["tokens"] for p in r["parts"]) <= r["length"]
         assert r["length"] == min(c for c in packing.COSTS if c >= r["tokens"])
+        assert r["ids"] == [t for p in r["parts"] for t in tokens[p["id"]][p["start"]:p["start"] + p["tokens"]].tolist()]
     assert sum(r["tokens"] for r in found) > 0.97 * sum(r["length"] for r in found)
 
 
