@@ -20,6 +20,8 @@ from roadwatch.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and those without a letter."""
     model = language.train(docs, pieces.read_vocabulary(jobs.tokenizer_path(jobs.PIECES)))
+    if not model.languages:  # no text is labelled, so none can be told by the model
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
