@@ -99,6 +99,11 @@ def _count_pieces(pieces: np.ndarray, vocabulary: Vocabulary, languages: list[st
     return count
 
 
+def _highest_hash(wanted: int, total: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of ``total`` texts lie."""
+    return min(2**64, 2**64 * wanted // total) - 2**63 - 1
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 1000, rounds: int = 2,
           text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit piece probabilities to texts of known language; rows with a null are left out.
@@ -114,8 +119,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 1000, rounds: i
     shares = np.array([totals[x] for x in languages], float)
     pieces = np.full((len(languages), len(vocabulary.pieces)), 1 / len(vocabulary.pieces))
     if languages:
-        part = F.create_map(*[F.lit(x) for name in languages for x in (name, int(1_000_000 * min(1, sample / totals[name])))])
-        chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part[F.col("lang")])
+        part = F.create_map(*[F.lit(x) for name in languages for x in (name, _highest_hash(sample, totals[name]))])
+        chosen = known.where(F.xxhash64("text") <= part[F.col("lang")])
         for _ in range(rounds):
             used = chosen.mapInArrow(_count_pieces(pieces, vocabulary, languages), "language int, piece int, used double")
             found = used.groupBy("language", "piece").agg(F.sum("used").alias("used")).toPandas()

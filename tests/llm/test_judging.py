@@ -36,6 +36,12 @@ def test_url_plan_runs_no_python(spark, url_model):
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
 
 
+def test_share_of_texts_to_fit_on_at_any_number():
+    for total in (10, 1000, 4000, 10**6, 10**10, 10**13):
+        share = (language._highest_hash(1000, total) + 2**63 + 1) / 2**64
+        assert share == pytest.approx(min(1, 1000 / total))
+
+
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabulary files")
 def test_language_of_held_out_texts(spark):
     vocabulary = pieces.read_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
