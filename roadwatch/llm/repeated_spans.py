@@ -12,6 +12,9 @@ of the positions bounds what has to be sorted, and where:
   positions are ranked first, with the length that neighbours share.  A suffix
   that starts ``k`` bytes earlier is then compared by those ``k`` bytes and the
   rank, however long the tie; no text but the bucket's is in memory.
+* Buckets of more than ``BUCKET_MEMBERS`` members would hold up a single task.
+  They are not sorted: each of their strings of ``length`` bytes is hashed to 64
+  bits, and equal hashes are grouped over all tasks, at a row for each string.
 """
 
 from __future__ import annotations
