@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm import encode, language, near_copies, pieces, repeated_sentences, repeated_spans, top_k
 from roadwatch.llm.exact_copies import find_copies
+from roadwatch.llm.main_text import main_text
 from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.resampling import resample
 from roadwatch.llm.storage import stored
 from roadwatch.llm.token_files import read_token_files, write_token_files
 from roadwatch.llm.tokens import tokenise
@@ -106,3 +108,15 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one of the same text that stays."""
     found = find_copies(read_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, to resemble the texts of ``benchmark``."""
+    drawn = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    found = main_text(read_table(spark, tables_dir, "pages")).withColumnRenamed("id", "page_id")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
