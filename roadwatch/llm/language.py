@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.pieces import Group, Vocabulary, lattices
+from roadwatch.llm.storage import stored
 from roadwatch.llm.texts import text_runs
 from roadwatch.llm.words import Words, words
 
 UNKNOWN = "und"
-RUN_BYTES = 32_000_000
+RUN_BYTES = 4_000_000
 # A longer word (a key, a link) is scored in parts of so many bytes.
 WORD_BYTES = 64
 # Keeps products of piece probabilities within range: about the inverse of a byte's probability.
@@ -108,19 +109,21 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 1000, rounds: i
           text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit piece probabilities to texts of known language; rows with a null are left out.
 
-    About ``sample`` texts of each language, chosen by a hash of the text, are
+    About ``sample`` different texts of each language, chosen by their hashes, are
     enough for the vocabulary; languages' shares come from all rows.
     Probabilities start equal and are refined by ``rounds`` of
     expectation-maximisation.  Only totals by piece come to the driver.
     """
     known = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(totals)
-    shares = np.array([totals[x] for x in languages], float)
+    hashed = F.xxhash64("text")
+    totals = known.groupBy("lang").agg(F.count(F.lit(1)), F.approx_count_distinct(hashed)).sort("lang").collect()
+    languages = [name for name, _, _ in totals]
+    shares = np.array([rows for _, rows, _ in totals], float)
     pieces = np.full((len(languages), len(vocabulary.pieces)), 1 / len(vocabulary.pieces))
     if languages:
-        part = F.create_map(*[F.lit(x) for name in languages for x in (name, _highest_hash(sample, totals[name]))])
-        chosen = known.where(F.xxhash64("text") <= part[F.col("lang")])
+        part = F.create_map(*[F.lit(x) for name, _, texts in totals for x in (name, _highest_hash(sample, texts))])
+        chosen = known.where(hashed <= part[F.col("lang")]).groupBy("lang", hashed.alias("hash")).agg(F.any_value("text").alias("text"))
+        chosen = stored(chosen.select("text", "lang"), "language_sample")
         for _ in range(rounds):
             used = chosen.mapInArrow(_count_pieces(pieces, vocabulary, languages), "language int, piece int, used double")
             found = used.groupBy("language", "piece").agg(F.sum("used").alias("used")).toPandas()
@@ -130,10 +133,17 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 1000, rounds: i
     return LanguageModel(languages, np.log(shares / max(1, shares.sum())), pieces, vocabulary)
 
 
-def _predict(model: LanguageModel):
+def _with_text(batches: Iterator[pa.RecordBatch], place: int) -> Iterator[pa.RecordBatch]:
+    """Each row's text as a column beside the row."""
+    for batch in batches:
+        row = batch.column("row")
+        yield pa.RecordBatch.from_arrays([row, pc.struct_field(row, [place])], ["row", "text"])
+
+
+def _predict(model: LanguageModel, place: int):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scaled = _scaled(model.pieces, model.vocabulary)
-        for batch in text_runs(batches, "text", RUN_BYTES):
+        for batch in text_runs(_with_text(batches, place), "text", RUN_BYTES):
             found = words(_letters(batch.column("text")))
             *parts, word = _parts(found)
             scores = np.zeros((len(word), len(model.languages)))
@@ -158,8 +168,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     no language.  Of equally likely languages the first by name is taken.
     """
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    rows = docs.select(row, docs[text_column].alias("text"))
+    rows = docs.select(row)
     if not model.languages:
         return rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double")
+    return rows.mapInArrow(_predict(model, docs.columns.index(text_column)), f"row {kind}, lang_pred string, score double")

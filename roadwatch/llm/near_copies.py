@@ -151,5 +151,5 @@ def _split_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component of near copies, all columns kept."""
-    dropped = near_copies(docs, id_column, text_column, percent).where("not kept").select(F.col("id").alias("_dropped"))
-    return docs.join(stored(dropped.distinct(), "near_copies"), docs[id_column] == F.col("_dropped"), "left_anti")
+    dropped = stored(near_copies(docs, id_column, text_column, percent).where("not kept").select("id").distinct(), "near_copies")
+    return docs.join(dropped, docs[id_column] == dropped["id"], "left_anti")

@@ -101,11 +101,13 @@ def _ranks(rows: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def repeated_windows(bucket: np.ndarray, lead: np.ndarray, windows: np.ndarray, texts: list[bytes],
-                     length: int) -> np.ndarray:
-    """Which strings of ``length`` bytes occur in more than one text of their bucket.
+                     length: int, copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings of ``length`` bytes occur in more than one text of their bucket, and which of them for the first time.
 
-    ``texts[i]`` has its cover position at ``lead[i]``.  Returns a table of
-    booleans by text and by the bytes from a string's start to the cover position.
+    A text that is ``copied`` stands for several equal ones, of which it is the first.
+
+    ``texts[i]`` has its cover position at ``lead[i]``.  Returns two tables
+    of booleans by text and by the bytes from a string's start to the cover position.
     """
     count, most = len(texts), length - length // 5 + 1
     right, left = np.zeros((count, length), np.uint8), np.zeros((count, most), np.uint8)
@@ -116,31 +118,41 @@ def repeated_windows(bucket: np.ndarray, lead: np.ndarray, windows: np.ndarray,
         left[i, :at] = codes[:at][::-1]
     after, shared_after = _ranks(right, bucket)
     before, shared_before = _ranks(left, bucket)
-    out, kind_after, kind_before = np.zeros((count, most), bool), np.zeros(count, np.int64), np.zeros(count, np.int64)
+    out, firsts = np.zeros((count, most), bool), np.zeros((count, most), bool)
+    kind_after, kind_before = np.zeros(count, np.int64), np.zeros(count, np.int64)
     for back in range(most):
         some = np.flatnonzero((back <= lead) & (back > lead - windows))
         kind_after[after] = np.cumsum(shared_after < length - back)
         kind_before[before] = np.cumsum(shared_before < back)
-        _, kind, copies = np.unique(kind_after[some] * (count + 1) + kind_before[some], return_inverse=True, return_counts=True)
+        _, first, kind, copies = np.unique(
+            kind_after[some] * (count + 1) + kind_before[some], return_index=True, return_inverse=True, return_counts=True)
         out[some, back] = copies[kind] > 1
-    return out
+        firsts[some, back] = (first[kind] == np.arange(len(some))) & (copied[some] | (copies[kind] > 1))
+    return out, firsts
+
+
+def _as_spans(rows: pd.DataFrame, found: np.ndarray) -> pd.DataFrame:
+    """Runs of neighbouring strings out of a table as of ``repeated_windows``."""
+    one, back = np.nonzero(found)
+    start = (rows["start"] + rows["lead"]).to_numpy()[one] - back
+    order = np.lexsort((start, one))
+    one, start = one[order], start[order]
+    fresh = np.ones(len(one), bool)
+    fresh[1:] = (one[1:] != one[:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(fresh)
+    return pd.DataFrame({"key": rows["key"].to_numpy()[one[first]], "start": start[first],
+                         "windows": np.diff(np.append(first, len(one)))})
 
 
-def _sort_buckets(length: int):
+def _sort_buckets(length: int, keep_one: bool):
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = np.unique(rows["anchor"].to_numpy(), return_inverse=True)[1]
-        lead = rows["lead"].to_numpy()
-        found = repeated_windows(bucket, lead, rows["windows"].to_numpy(), rows["bytes"].tolist(), length)
-        one, back = np.nonzero(found & (rows["copies"].to_numpy() == 1)[:, None])
-        start = rows["start"].to_numpy()[one] + lead[one] - back
-        order = np.lexsort((start, one))
-        one, start = one[order], start[order]
-        fresh = np.ones(len(one), bool)
-        fresh[1:] = (one[1:] != one[:-1]) | (start[1:] != start[:-1] + 1)
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], len(one)) - 1
-        return pd.DataFrame({"key": rows["key"].to_numpy()[one[first]], "start": start[first],
-                             "windows": start[last] - start[first] + 1 if len(first) else start[first]})
+        rows = rows.sort_values(["key", "start"])
+        bucket, copied = np.unique(rows["anchor"].to_numpy(), return_inverse=True)[1], (rows["copies"] > 1).to_numpy()
+        found, firsts = repeated_windows(
+            bucket, rows["lead"].to_numpy(), rows["windows"].to_numpy(), rows["bytes"].tolist(), length, copied)
+        if not keep_one:
+            return _as_spans(rows, found & ~copied[:, None]).assign(kept=False)
+        return pd.concat([_as_spans(rows, found & ~firsts).assign(kept=False), _as_spans(rows, firsts).assign(kept=True)])
     return sort
 
 
@@ -169,9 +181,11 @@ def _key(text: Column) -> Column:
     return F.xxhash64(text, F.octet_length(text))
 
 
-def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LENGTH, keep_one: bool = False) -> DataFrame:
     """``key, spans``: for each text, the starts of the strings of ``length`` bytes that occur elsewhere.
 
+    With ``keep_one``, a span is ``kept`` if it is their occurrence with the least key and start.
+
     A span ``start, windows`` stands for that many strings, from ``start`` on.
     Texts without one have no row.
     """
@@ -179,18 +193,23 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     texts = docs.where(F.octet_length(text) >= length).select(_key(text).alias("key"), text.alias("text"))
     places = texts.mapInArrow(
         _cover_rows(length), "key long, anchor long, context long, start int, windows int, lead int")
+    at = F.struct("key", "start")
     anchors = stored(places.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high")).where("n > 1").select(
-        "anchor", (F.col("low") < F.col("high")).alias("mixed")), "repeated_anchors")
+        F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"), F.min(at).alias("one")).where(
+        "n > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed"), "one"), "repeated_anchors")
     again = stored(places.join(anchors, "anchor"), "repeated_places")
-    whole = again.where("not mixed").select("key", "start", "windows")
+    kept = ((at == F.col("one")) & F.lit(keep_one)).alias("kept")
+    whole = again.where("not mixed").select("key", "start", "windows", kept)
     # Places with the same surroundings are one member of their bucket.
     place = F.struct("key", "start", "windows", "lead")
-    mixed = again.where("mixed")
+    mixed = again.where("mixed").drop("one")
     members = stored(mixed.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("p")).select(
         "anchor", "context", "copies", "p.*"), "bucket_members")
-    copied = mixed.join(members.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
-        "key", "start", "windows")
+    copied = mixed.join(members.where("copies > 1").select("anchor", "context", at.alias("one")), ["anchor", "context"]).select(
+        "key", "start", "windows", kept)
+    if keep_one:
+        # The first of the copies is judged with its bucket.
+        copied = copied.where("not kept")
     sizes = members.groupBy("anchor").agg((F.count(F.lit(1)) > BUCKET_MEMBERS).alias("large"))
     one_of_each = F.struct(F.col("text")).alias("t")
     distinct = texts.groupBy("key").agg(F.min(one_of_each).alias("t")).select("key", "t.text")
@@ -201,12 +220,28 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
         "anchor", "copies", "key", "start", "windows", "lead", "large", "text").mapInPandas(_cut(length), schema), "bucket_bytes")
     calls = max(1, members.count() // CALL_MEMBERS)
     sorted_ = pieces.where("not large").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(calls))).applyInPandas(
-        _sort_buckets(length), "key long, start int, windows int")
+        _sort_buckets(length, keep_one), "key long, start int, windows int, kept boolean")
     strings = pieces.where("large").mapInPandas(_each_window(length), "key long, start int, copies long, string long")
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    spread = strings.where("copies = 1").join(twice, "string").select("key", "start", F.lit(1).alias("windows"))
+    several = (F.count(F.lit(1)) > 1) | (F.lit(keep_one) & (F.max("copies") > 1))
+    twice = strings.groupBy("string").agg(several.alias("several"), F.min(at).alias("one")).where("several").select("string", "one")
+    spread = strings.where(F.lit(keep_one) | (F.col("copies") == 1)).join(twice, "string").select(
+        "key", "start", F.lit(1).alias("windows"), kept)
     spans = whole.unionByName(copied).unionByName(sorted_).unionByName(spread)
-    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "kept")).alias("spans"))
+
+
+def _gone(size: int, spans: list[dict], length: int) -> np.ndarray:
+    """Which bytes the strings of the spans cover, but for those that the kept ones cover."""
+    covered = []
+    for kept in (False, True):
+        edge = np.zeros(size + 1, np.int32)
+        some = [(s["start"], s["start"] + s["windows"] + length - 1) for s in spans if s["kept"] == kept]
+        if some:
+            starts, stops = np.array(some).T
+            np.add.at(edge, starts, 1)
+            np.add.at(edge, stops, -1)
+        covered.append(np.cumsum(edge[:-1]) > 0)
+    return covered[0] & ~covered[1]
 
 
 def _remove(length: int):
@@ -214,18 +249,13 @@ def _remove(length: int):
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                data = (text or "").encode("utf-8", "surrogatepass")
-                kept, end, runs, removed = [], 0, 0, 0
-                for start, stop in sorted((s["start"], s["start"] + s["windows"] + length - 1) for s in spans or ()):
-                    if start > end or not runs:
-                        kept.append(data[end:start])
-                        runs += 1
-                        end = start
-                    removed += max(0, stop - end)
-                    end = max(end, stop)
-                kept.append(data[end:])
-                left = b"".join(kept)
-                rows.append((len(data), removed, runs, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
+                left = data = (text or "").encode("utf-8", "surrogatepass")
+                runs = 0
+                if spans:
+                    gone = _gone(len(data), spans, length)
+                    runs = int(np.count_nonzero(gone[1:] > gone[:-1])) + int(gone[0])
+                    left = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                rows.append((len(data), len(data) - len(left), runs, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays(
@@ -234,9 +264,12 @@ def _remove(length: int):
     return remove
 
 
-def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LENGTH, keep_one: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
+    With ``keep_one``, one occurrence of each such string stays whole, in the
+    text that comes first by a hash.
+
     Texts are taken as UTF-8 (null: empty); strings don't cross documents, may
     overlap, and are judged on the input.  Rows with the same text are copies
     of each other: if long enough, all of it goes from each.
@@ -247,7 +280,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     """
     text = docs[text_column]
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text.alias("text"), _key(text).alias("_key"))
-    spans = stored(repeated_spans(docs, text_column, length), "repeated_spans")
+    spans = stored(repeated_spans(docs, text_column, length, keep_one), "repeated_spans")
     kind = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).schema["row"].dataType.simpleString()
     return rows.join(spans, rows["_key"] == spans["key"], "left").select("row", "text", "spans").mapInArrow(
         _remove(length), f"row {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")

@@ -84,3 +84,19 @@ def test_odd_and_empty_tables(spark):
     assert repeated_sentences.drop_repeated_sentences(odd_documents(spark)).count() == len(odd_texts())
     for job in (repeated_sentences.drop_repeated_sentences, repeated_spans.remove_repeats):
         assert job(empty_documents(spark)).count() == 0
+
+
+@pytest.mark.parametrize("members", [repeated_spans.BUCKET_MEMBERS, 1])
+def test_one_copy_of_what_is_repeated_stays(spark, monkeypatch, members):
+    monkeypatch.setattr(repeated_spans, "BUCKET_MEMBERS", members)
+    draw = random.Random(9)
+    passages = ["".join(draw.choices("abcdefgh ", k=150)) for _ in range(4)]
+    texts = {i: "".join(draw.choices("klmnop", k=70)).join(["", *draw.sample(passages, 3), ""]) for i in range(12)}
+    texts |= {20: passages[0], 21: passages[0][20:] + passages[1], 22: "", 23: None}
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in texts.items()], SCHEMA)
+    found = {r["row"]["doc_id"]: r for r in repeated_spans.remove_repeats(docs, length=50, keep_one=True).collect()}
+    left = [r["kept_text"] for r in found.values()]
+    strings = Counter(t[k:k + 50] for t in texts.values() if t for k in range(len(t) - 49))
+    assert all(any(string in text for text in left) for string, copies in strings.items() if copies > 1)
+    # Little more is left than each different passage and separator once.
+    assert sum(map(len, left)) < 0.4 * sum(len(t or "") for t in texts.values())
