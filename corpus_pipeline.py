@@ -26,19 +26,20 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text; null counts as empty."""
     return drop_copies(docs)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class that shares 80 % of its five-word shingles."""
+    """Keep one document of each class that shares 80 % of its five-word shingles; texts without words all stay."""
     return drop_near_copies(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove strings of 200 bytes or more that occur elsewhere; documents stay, with what is left of them."""
+    """Keep one copy of each string of 200 bytes or more and remove the others; documents with nothing left go."""
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return remove_repeats(docs).select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    left = remove_repeats(docs, keep_one=True).where(r"kept_text rlike '\\S'")
+    return left.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
