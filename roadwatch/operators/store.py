@@ -12,10 +12,16 @@ again (a retry after a failure, or a restart that replays the last batch)
 replaces its first write instead of adding to it.  That makes every sink
 idempotent per batch id, which together with the stream checkpoint gives
 exactly-once results.
+
+A snapshot or version that replaces earlier data is written to a folder of its
+own first.  It counts only once a one-row file names that folder, written last
+and in one piece, so a write that was cut short is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +39,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     )
 
 
-def write_keyed(df: DataFrame, table: str, key: str, key_value) -> None:
-    """Write ``df`` as partition ``key=key_value`` of ``table``, replacing it."""
-    (
-        df.withColumn(key, F.lit(key_value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(table)
-    )
-
-
 def _only_missing(error: AnalysisException) -> None:
     """A table not written yet is empty; any other fault is raised."""
     if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -58,19 +53,28 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _snapshot_root(table: str) -> str:
-    # A leading underscore hides the folder from reads of the table itself.
-    return f"{table}/_snapshot"
+_PUBLISHED = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+# A leading underscore hides these folders from reads of the table itself.
+def _publish(spark: SparkSession, table: str, number: int, folder: str) -> None:
+    """Make ``folder`` the data of snapshot or version ``number``."""
+    spark.createDataFrame([(int(number), folder)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table}/_published")
+
+
+def _published(spark: SparkSession, table: str, number: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of what was published last, or as ``number``."""
+    rows = _read(spark, f"{table}/_published", _PUBLISHED)
+    if number is not None:
+        rows = rows.where(F.col("number") == number)
+    found = rows.agg(F.max(F.struct("number", "folder"))).first()[0]
+    return None if found is None else (found["number"], found["folder"])
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     """Batch id up to which ``table`` was compacted, or None."""
-    try:
-        found = spark.read.parquet(_snapshot_root(table)).select(F.max("upto")).first()[0]
-    except AnalysisException as error:
-        _only_missing(error)
-        return None
-    return None if found is None else int(found)
+    found = _published(spark, table)
+    return found and found[0]
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -82,10 +86,11 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     only later batches are read beside it.
     """
     rows = _read(spark, table, schema)
-    upto = latest_snapshot(spark, table)
-    if upto is None:
+    found = _published(spark, table)
+    if found is None:
         return rows
-    snap = _read(spark, f"{_snapshot_root(table)}/upto={upto}", schema)
+    upto, folder = found
+    snap = _read(spark, f"{table}/{folder}", schema)
     return snap.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
 
 
@@ -96,17 +101,25 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, merge, upto:
     ``merge`` is the table's merge rule, returning the data and partition
     columns of ``schema`` (without ``batch_id``); its result must merge with
     later batches by the same rule (sums, unions and greatest rows do).
-    Nothing is deleted: readers simply stop reading the folded batches.
+    Readers take the snapshot instead of the folded batches once it is
+    complete; a compaction that was cut short is simply run again, and one
+    that was done before changes nothing.  The folded files stay for readers
+    that already began.
     """
+    done = latest_snapshot(spark, table)
+    if done is not None and done >= upto:
+        return
     rows = read_batches(spark, table, schema).where(F.col("batch_id") <= F.lit(upto))
     merged = merge(rows).withColumn("batch_id", F.lit(int(upto)).cast("long"))
     cols = [f.name for f in schema.fields]
+    folder = f"_snapshot/upto={int(upto)}-{uuid.uuid4().hex}"
     (
         merged.select(*cols)
         .write.mode("overwrite")
         .partitionBy(*partition_by, "batch_id")
-        .parquet(f"{_snapshot_root(table)}/upto={int(upto)}")
+        .parquet(f"{table}/{folder}")
     )
+    _publish(spark, table, upto, folder)
 
 
 def with_batch_id(schema: T.StructType, *partition_cols: T.StructField) -> T.StructType:
@@ -118,26 +131,18 @@ def sum_merge(deltas: DataFrame, keys: list[str], values: list[str]) -> DataFram
     return deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def latest_merge(rows: DataFrame, key: str, order: list[str], carried: list[str]) -> DataFrame:
-    """Upsert merge: per key, the row greatest by ``order`` (nulls lowest)."""
-    best = F.max(F.struct(*order, *[c for c in carried if c not in order])).alias("r")
-    return rows.groupBy(key).agg(best).select(key, "r.*")
-
-
 def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Greatest ``version=N`` folder of a versioned table, or None if empty."""
-    try:
-        found = spark.read.parquet(table).select(F.max("version")).first()[0]
-    except AnalysisException as error:
-        _only_missing(error)
-        return None
-    return None if found is None else int(found)
+    """Greatest version of a versioned table, or None if empty."""
+    found = _published(spark, table)
+    return found and found[0]
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as a new version; earlier versions stay readable."""
-    df.write.mode("overwrite").parquet(f"{table}/version={int(version)}")
+    folder = f"version={int(version)}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{table}/{folder}")
+    _publish(df.sparkSession, table, version, folder)
 
 
 def read_version(spark: SparkSession, table: str, version: int, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table}/version={int(version)}")
+    return spark.read.schema(schema).parquet(f"{table}/{_published(spark, table, version)[1]}")

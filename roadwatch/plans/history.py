@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.digest import plate_digest, plate_digest_legacy, register_plate_hash
 from roadwatch.functions.encoding import encode_pass
 from roadwatch.functions.keys import document_id
-from roadwatch.operators import documents, flow, incremental, lookup, quality, serving, watch, windows
+from roadwatch.operators import documents, episodes, flow, incremental, lookup, quality, routes, serving, watch, windows
 from roadwatch.schema import HISTORY_FIELDS
 from roadwatch.session import run_dir
 from roadwatch.sources import checkpoint_file, tables, watchlist
@@ -141,6 +141,39 @@ def road_speed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_speed(_history(spark, tables_dir), "road_id", 600, 10)
 
 
+def road_congestion_episodes(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Per road, the stretches of time in which its mean speed stayed below ``threshold``."""
+    return episodes.slow_episodes(road_speed_windows(spark, tables_dir), threshold)
+
+
+def checkpoint_outages(spark: SparkSession, tables_dir: str, min_silence: int = 21600) -> DataFrame:
+    """Periods in which a checkpoint reported no vehicle for hours."""
+    return episodes.silences(_history(spark, tables_dir), min_silence)
+
+
+# --- routes ------------------------------------------------------------------------------
+
+
+def plate_route_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plate and day, the checkpoints that it passed, in order."""
+    return routes.daily_routes(routes.stops(_history(spark, tables_dir)))
+
+
+def checkpoint_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and pair of checkpoints, the trips between them and their median duration."""
+    return routes.travel_times(routes.stops(_history(spark, tables_dir)))
+
+
+def cloned_plate_sightings(spark: SparkSession, tables_dir: str, max_speed: float = 200.0) -> DataFrame:
+    """Stops too far from the plate's previous one for the time between: a cloned or misread plate."""
+    return routes.unreachable_stops(routes.stops(_history(spark, tables_dir)), _dimension(spark, tables_dir), max_speed)
+
+
+def watchlist_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles seen within a minute of a watched one at several checkpoints."""
+    return routes.companions(routes.stops(_history(spark, tables_dir)), _listed(spark, tables_dir))
+
+
 # --- watchlist ------------------------------------------------------------------------------
 
 

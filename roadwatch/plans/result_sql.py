@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _REF = re.compile(r"\{([a-z_]+)\}")
 
 # Files that are building blocks of other statements, not job results.
-PARTS = {"checkpoint_lines", "checkpoint_dimension", "classified_messages", "watermark_kept_passes"}
+PARTS = {"stops", "checkpoint_lines", "checkpoint_dimension", "classified_messages", "watermark_kept_passes"}
 
 
 @lru_cache(maxsize=None)

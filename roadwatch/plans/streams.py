@@ -10,7 +10,9 @@ through the table's merge rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadwatch.operators import values
 from roadwatch.session import run_dir
 from roadwatch.sources import tables
 from roadwatch.streaming import jobs
@@ -22,6 +24,8 @@ TO_END = {"availableNow": True}
 def _run(spark: SparkSession, tables_dir: str, name: str, start, **kwargs) -> str:
     """Run one streaming job over the stored topic to its end.
 
+    With ``parts``, the topic is first cut by arrival into so many files, each a micro-batch.
+
     A bounded run skips the empty micro-batch that would only evict
     de-duplication state after the last data batch.
     """
@@ -35,8 +39,13 @@ def _run(spark: SparkSession, tables_dir: str, name: str, start, **kwargs) -> st
         spark.conf.set(key, before)
 
 
-def _run_to_end(spark: SparkSession, tables_dir: str, out: str, start, **kwargs) -> str:
-    raw = topic_file_stream(spark, tables.table_glob(tables_dir, "pass_messages"))
+def _run_to_end(spark: SparkSession, tables_dir: str, out: str, start, parts: int = 1, **kwargs) -> str:
+    path = tables.table_glob(tables_dir, "pass_messages")
+    if parts > 1:
+        path = f"{out}/topic"
+        topic = tables.pass_messages(spark, tables_dir)
+        topic.repartitionByRange(parts, "arrival_time", "kafka_offset").write.parquet(path)
+    raw = topic_file_stream(spark, path, max_files_per_trigger=1 if parts > 1 else None)
     query = start(raw, f"{out}/tables", f"{out}/checkpoint", trigger=TO_END, **kwargs)
     query.awaitTermination()
     return f"{out}/tables"
@@ -50,8 +59,9 @@ def daily_checkpoint_flow_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sliding_checkpoint_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-minute sliding checkpoint flow (event time) from the topic."""
-    out = _run(spark, tables_dir, "sliding_checkpoint_flow_stream", jobs.start_sliding_flow)
-    return jobs.read_sliding_flow(spark, out)
+    out = _run(spark, tables_dir, "sliding_checkpoint_flow_stream", jobs.start_dashboard, metrics=(values.CARD_WINDOW,))
+    return jobs.read_dashboard(spark, out, values.CARD_WINDOW).select(
+        F.col("period").alias("window_end"), F.col("id").alias("card"), F.col("amount").alias("passes"))
 
 
 def arrival_sliding_checkpoint_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +72,9 @@ def arrival_sliding_checkpoint_flow(spark: SparkSession, tables_dir: str) -> Dat
 
 def road_speed_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-minute sliding mean road speed (event time) from the topic."""
-    out = _run(spark, tables_dir, "road_speed_windows_stream", jobs.start_road_speed)
-    return jobs.read_road_speed(spark, out)
+    out = _run(spark, tables_dir, "road_speed_windows_stream", jobs.start_dashboard, metrics=(values.ROAD_SPEED,))
+    return jobs.read_dashboard(spark, out, values.ROAD_SPEED).select(
+        F.col("period").alias("window_end"), F.col("id").alias("road_id"), "avg_speed", F.col("amount").alias("passes"))
 
 
 def arrival_road_speed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +122,19 @@ def land_pass_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the topic as day-partitioned pass history; return the landed rows."""
     out = _run(spark, tables_dir, "land_pass_history", jobs.start_land_history)
     return jobs.read_landed_history(spark, out)
+
+
+def dashboard_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that the live dashboards read, as it stands at the topic's latest arrival."""
+    out = _run(spark, tables_dir, "dashboard_store", jobs.start_dashboard, parts=4, compact_every=2)
+    as_of = tables.pass_messages(spark, tables_dir).select(F.max("arrival_time")).scalar()
+    return values.live_values(jobs.read_dashboard(spark, out), as_of).drop("day")
+
+
+def checkpoint_flow_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily checkpoint totals as stored by a stream of several batches, before and after a compaction."""
+    out = _run(spark, tables_dir, "checkpoint_flow_compaction", jobs.start_daily_flow, parts=6, compact_every=4)
+    before = jobs.read_daily_flow(spark, out).withColumnRenamed("passes", "passes_before")
+    jobs.compact_daily_flow(spark, out)
+    after = jobs.read_daily_flow(spark, out).withColumnRenamed("passes", "passes_after")
+    return before.join(after, ["day", "card"], "full")

@@ -89,6 +89,8 @@ def decode_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fields and ``reason`` (null for a valid pass).  Each field's JSON text
     is taken once and its type read from that text.
     """
+    # An object may repeat a field name; the last one counts.  Spark offers this only as a setting.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = list(df.columns) if keep is None else list(keep)
     if "value" not in keep:
         keep.append("value")

@@ -11,6 +11,7 @@ Per micro-batch, every job also writes the batch's undecodable records to
 
 from __future__ import annotations
 
+import functools
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.temporal import SECONDS_PER_DAY, event_day
-from roadwatch.operators import documents, flow, store, watch, windows
+from roadwatch.operators import documents, flow, store, values, watch, windows
 from roadwatch.operators.lookup import locate_as_of
 from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA
 from roadwatch.sources import checkpoint_file, watchlist
 from roadwatch.sources.messages import classify_messages
-from roadwatch.streaming.topic import distinct_records
+from roadwatch.streaming.topic import distinct_records, records_and_first_visits
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -50,15 +51,18 @@ def _start(stream: DataFrame, handler: Handler, checkpoint: str, trigger: dict |
     return writer.start()
 
 
-def _with_rejects(out: str, body: Callable[[DataFrame, int], None]) -> Handler:
-    """Wrap a per-batch body: cache the batch, quarantine rejects, run the body."""
+def _with_rejects(out: str, body: Callable[[DataFrame, int], None], extra: list[str] | None = None) -> Handler:
+    """Wrap a per-batch body: cache the batch, quarantine rejects, run the body.
+
+    The body gets the decoded fields and the ``extra`` columns of valid records.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rejects = batch.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
             store.write_batch(rejects, f"{out}/rejects", batch_id)
-            valid = batch.where(F.col("reason").isNull()).select(*DECODED_FIELDS)
+            valid = batch.where(F.col("reason").isNull()).select(*DECODED_FIELDS, *(extra or []))
             body(valid, batch_id)
         finally:
             batch.unpersist()
@@ -77,11 +81,21 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 _FLOW_SCHEMA = T.StructType([T.StructField("card", T.LongType()), T.StructField("passes", T.LongType())])
 
 
+def _compact_before(spark: SparkSession, out: str, table: str, batch_id: int, every: int | None) -> None:
+    """Fold the batches before ``batch_id``, which are complete by now, at each ``every``-th batch."""
+    if every and batch_id and batch_id % every == 0:
+        compact_table(spark, out, table, batch_id - 1)
+
+
 def start_daily_flow(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     tz: str = "UTC") -> StreamingQuery:
-    """Running passes per checkpoint per event day; late passes credit their own day."""
+                     tz: str = "UTC", compact_every: int | None = None) -> StreamingQuery:
+    """Running passes per checkpoint per event day; late passes credit their own day.
+
+    With ``compact_every``, the stored deltas are folded at each so many batches.
+    """
 
     def body(valid: DataFrame, batch_id: int) -> None:
+        _compact_before(valid.sparkSession, out, "daily_flow", batch_id, compact_every)
         store.write_batch(flow.daily_flow(valid, "card", tz), f"{out}/daily_flow", batch_id, ("day",))
 
     return _start(distinct_records(raw), _with_rejects(out, body), checkpoint, trigger)
@@ -98,32 +112,22 @@ _MEMBER_SCHEMA = T.StructType([T.StructField("road_id", T.LongType()), T.StructF
 
 
 def start_road_vehicles(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                        tz: str = "UTC") -> StreamingQuery:
-    """Per road and day, the set of plates seen (``members``) and its size.
+                        tz: str = "UTC", compact_every: int | None = None) -> StreamingQuery:
+    """Per road and day, the set of plates seen (``members``) and its size (``values``).
 
-    Each batch adds the plates not yet stored for their road and day.  The
-    stored sets are read only for the days present in the batch (partition
-    pruning), and without the batch's own earlier write, so a replay adds
-    the same members again instead of none.
+    The streaming state knows which plates are new to their road and day, so
+    a batch stores only those and adds their number to the stored size.
     """
-    members_table = f"{out}/members"
-    schema = store.with_batch_id(_MEMBER_SCHEMA, _DAY)
 
     def body(valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
-        seen = valid.select(event_day("time", tz).alias("day"), "road_id", "car").distinct()
-        seen = seen.persist()
-        try:
-            days = [r.day for r in seen.select("day").distinct().collect()]
-            stored = store.read_batches(spark, members_table, schema).where(
-                F.col("day").isin(days) & (F.col("batch_id") != F.lit(batch_id))
-            )
-            fresh = seen.join(stored.select("day", "road_id", "car"), ["day", "road_id", "car"], "left_anti")
-            store.write_batch(fresh.select("road_id", "car", "day"), members_table, batch_id, ("day",))
-        finally:
-            seen.unpersist()
+        for table in ("members", "values"):
+            _compact_before(spark, out, table, batch_id, compact_every)
+        new = valid.where("new_visit").select("road_id", "car", event_day("time", tz).alias("day"))
+        store.write_batch(new, f"{out}/members", batch_id, ("day",))
+        values.add_shares(spark, f"{out}/values", values.day_vehicle_shares(valid, tz), batch_id)
 
-    return _start(raw.transform(classify_messages), _with_rejects(out, body), checkpoint, trigger)
+    return _start(records_and_first_visits(raw, tz), _with_rejects(out, body, ["new_visit"]), checkpoint, trigger)
 
 
 def read_road_members(spark: SparkSession, out: str) -> DataFrame:
@@ -132,8 +136,37 @@ def read_road_members(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_road_vehicles(spark: SparkSession, out: str) -> DataFrame:
-    members = read_road_members(spark, out)
-    return members.groupBy("day", "road_id").agg(F.count_distinct("car").alias("vehicles"))
+    found = values.read_values(spark, f"{out}/values", values.ROAD_DAY)
+    return found.select("day", F.col("id").alias("road_id"), F.col("amount").alias("vehicles"))
+
+
+# --- the dashboards' values ---------------------------------------------------------
+
+
+def start_dashboard(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    metrics: tuple[str, ...] = values.METRICS, compact_every: int | None = None) -> StreamingQuery:
+    """Keep the finished value of every metric, period and id in one stored table."""
+    shares_of = {
+        values.CARD_DAY: values.day_flow_shares,
+        values.CARD_WINDOW: values.window_flow_shares,
+        values.ROAD_DAY: values.day_vehicle_shares,
+        values.ROAD_SPEED: values.window_speed_shares,
+    }
+    visits = values.ROAD_DAY in metrics
+
+    def body(valid: DataFrame, batch_id: int) -> None:
+        spark = valid.sparkSession
+        _compact_before(spark, out, "values", batch_id, compact_every)
+        passes = valid.where("not new_visit") if visits else valid
+        shares = [shares_of[m](valid if m == values.ROAD_DAY else passes) for m in metrics]
+        values.add_shares(spark, f"{out}/values", functools.reduce(DataFrame.unionByName, shares), batch_id)
+
+    stream = records_and_first_visits(raw) if visits else distinct_records(raw)
+    return _start(stream, _with_rejects(out, body, ["new_visit"] if visits else []), checkpoint, trigger)
+
+
+def read_dashboard(spark: SparkSession, out: str, metric: str | None = None) -> DataFrame:
+    return values.read_values(spark, f"{out}/values", metric)
 
 
 # --- sliding windows (event time or arrival time) ---------------------------------
@@ -394,6 +427,11 @@ def _tables() -> dict:
             lambda r: r.select("road_id", "car", "day").distinct(),
             ("day",),
         ),
+        "values": (
+            values.SCHEMA,
+            lambda r: values.latest_values(r),
+            values.PARTITIONS,
+        ),
         "flow_panes": (
             flow_panes,
             lambda r: store.sum_merge(r, ["pane", "card"], ["n"]).select("card", "pane", "n"),
@@ -423,13 +461,20 @@ def _tables() -> dict:
     }
 
 
-def compact_table(spark: SparkSession, out: str, table: str, upto: int) -> None:
-    """Fold the batches of ``<out>/<table>`` up to committed batch ``upto`` into a snapshot."""
+def compact_table(spark: SparkSession, out: str, table: str, upto: int | None = None) -> None:
+    """Fold the batches of ``<out>/<table>`` up to committed batch ``upto`` into a snapshot.
+
+    Without ``upto``, all stored batches are folded; only for a stream that has ended.
+    """
     schema, merge, partition_by = _tables()[table]
+    if upto is None:
+        upto = store.read_batches(spark, f"{out}/{table}", schema).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return
     store.compact(spark, f"{out}/{table}", schema, merge, upto, partition_by)
 
 
-def compact_daily_flow(spark: SparkSession, out: str, upto: int) -> None:
+def compact_daily_flow(spark: SparkSession, out: str, upto: int | None = None) -> None:
     """Fold the deltas of batches up to ``upto`` into one snapshot of totals."""
     compact_table(spark, out, "daily_flow", upto)
 

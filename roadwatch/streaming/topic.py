@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.temporal import day_index
 from roadwatch.schema import MESSAGE_KEY, MESSAGE_SCHEMA
 from roadwatch.sources.messages import classify_messages
 
@@ -51,3 +52,24 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     classified = classify_messages(raw)
     slim = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return slim.dropDuplicates(MESSAGE_KEY)
+
+
+def records_and_first_visits(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``distinct_records`` with ``new_visit`` false, and a second row with it true
+    for the first record of each plate on a road and day.
+
+    Both are told by one state: its keys are records' places in the topic and,
+    beside them, plates with their road and day.
+    """
+    classified = classify_messages(raw)
+    slim = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+    def row(visit: bool, name: str, number: str, other) -> Column:
+        return F.struct(F.lit(visit).alias("new_visit"), F.col(name).alias("_name"),
+                        F.col(number).cast("long").alias("_number"), other.cast("long").alias("_other"))
+
+    record = row(False, "topic", "kafka_partition", F.col("kafka_offset"))
+    visit = row(True, "car", "road_id", day_index("time", tz))
+    both = F.when(F.col("reason").isNull(), F.array(record, visit)).otherwise(F.array(record))
+    keys = ["new_visit", "_name", "_number", "_other"]
+    return slim.select("*", F.inline(both)).dropDuplicates(keys).drop(*keys[1:])
