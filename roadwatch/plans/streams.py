@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import values
+from roadwatch.plans import history
 from roadwatch.session import run_dir
 from roadwatch.sources import tables
 from roadwatch.streaming import jobs
@@ -110,6 +111,14 @@ def search_documents_stream(spark: SparkSession, tables_dir: str, on_missing: st
     return jobs.read_search_documents(spark, out)
 
 
+def search_index_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search table that the topic has filled, after the landed history was written over it by id."""
+    feed = tables.table_path(tables_dir, "checkpoint_feed")
+    out = _run(spark, tables_dir, "search_index_backfill", jobs.start_search_documents, feed_path=feed)
+    jobs.backfill_search_documents(spark, out, history.search_documents(spark, tables_dir))
+    return jobs.read_search_documents(spark, out)
+
+
 def batch_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
     """Print the first located documents of each micro-batch; return what was shown."""
     feed = tables.table_path(tables_dir, "checkpoint_feed")

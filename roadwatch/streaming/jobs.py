@@ -302,13 +302,35 @@ def start_search_documents(raw: DataFrame, out: str, checkpoint: str, feed_path:
 
 
 def read_search_documents(spark: SparkSession, out: str) -> DataFrame:
+    """One document per id: the backfilled one if there is one, else the topic's latest."""
     rows = store.read_batches(spark, f"{out}/documents", store.with_batch_id(_CANDIDATE_SCHEMA))
     picked = documents.pick_documents(rows.drop("batch_id"), _DOC_ORDER)
-    return documents.shape_documents(picked)
+    return documents.put_over(documents.shape_documents(picked), _backfilled(spark, out))
+
+
+def _backfilled(spark: SparkSession, out: str) -> DataFrame:
+    version = store.latest_version(spark, f"{out}/backfill")
+    if version is None:
+        return spark.createDataFrame([], documents.DOCUMENT_SCHEMA)
+    return store.read_version(spark, f"{out}/backfill", version, documents.DOCUMENT_SCHEMA)
+
+
+def backfill_search_documents(spark: SparkSession, out: str, docs: DataFrame) -> None:
+    """Write whole documents by id over those that the topic has put into the search table.
+
+    Backfilled documents outrank the topic's, also later ones, and stay apart
+    from them, so the job may run beside the stream.  Each run writes all of
+    them as a new version, which counts once it is complete: a run that was
+    cut short changes nothing, and a repeated one neither.
+    """
+    table = f"{out}/backfill"
+    version = store.latest_version(spark, table)
+    store.write_version(documents.put_over(_backfilled(spark, out), docs), table, 1 if version is None else version + 1)
 
 
 def read_preview(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/preview")
+    """The documents shown for each batch; none if no batch had a valid pass."""
+    return store.read_batches(spark, f"{out}/preview", store.with_batch_id(documents.DOCUMENT_SCHEMA))
 
 
 # --- landing the topic as pass history ----------------------------------------------------

@@ -109,3 +109,24 @@ def test_windows_keep_the_latest_value(spark):
     panes = spark.createDataFrame([(0, 1, 1, 5), (2, 1, 1, 3)], "pane long, card long, n long, seen long")
     found = windows.framed_windows(panes, "card", 180, 60, ["n"], latest="seen").select(F.unix_seconds("window_end"), "n", "seen")
     assert sorted(tuple(r) for r in found.collect()) == [(60, 1, 5), (120, 1, 5), (180, 2, 5), (240, 1, 3), (300, 1, 3)]
+
+
+def test_backfilled_documents_outrank_the_topics(spark, root, topic_files, scratch, monkeypatch):  # noqa
+    from roadwatch.sources import tables
+
+    feed = tables.table_path(f"{root}/{SCALE}", "checkpoint_feed")
+    out, _ = run_twice_with_replay(spark, topic_files, jobs.start_search_documents, scratch, feed_path=feed)
+    before = {r["id"]: r for r in jobs.read_search_documents(spark, out).collect()}
+    some = sorted(before)[:2]
+    docs = jobs.read_search_documents(spark, out).where(F.col("id").isin(some)).withColumn("camera_id", F.lit(None).cast("string"))
+    added = docs.limit(1).withColumn("id", F.lit("new_1"))
+    with monkeypatch.context() as cut:
+        cut.setattr(store, "_publish", lambda *_: None)
+        jobs.backfill_search_documents(spark, out, docs)
+    assert jobs.read_search_documents(spark, out).where("camera_id is null").count() == sum(r["camera_id"] is None for r in before.values())
+    for new in (docs, docs, added):
+        jobs.backfill_search_documents(spark, out, new)
+    after = {r["id"]: r for r in jobs.read_search_documents(spark, out).collect()}
+    assert after.keys() == before.keys() | {"new_1"} and jobs.read_search_documents(spark, out).count() == len(after)
+    assert all(after[i]["camera_id"] is None and after[i]["car"] == before[i]["car"] for i in some)
+    assert all(after[i] == before[i] for i in before if i not in some)
