@@ -133,6 +133,33 @@ def land_pass_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_landed_history(spark, out)
 
 
+def _run_by_arrival(spark: SparkSession, tables_dir: str, name: str, start, parts: int = 3) -> str:
+    """Run a job that needs the topic in order of arrival: a part at a time, each resumed from the last."""
+    out, topic = run_dir(spark, name), tables.pass_messages(spark, tables_dir)
+    # Whole slices of 5 seconds stay together.
+    arrival = F.floor(F.unix_seconds("arrival_time") / 5)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = topic.select(F.percentile_approx(arrival, shares)).first()[0] or []
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = topic if low is None else topic.where(arrival > low)
+        (part if high is None else part.where(arrival <= high)).write.parquet(f"{out}/topic/part={i}")
+        raw = topic_file_stream(spark, f"{out}/topic/part=*")
+        start(raw, f"{out}/tables", f"{out}/checkpoint", trigger=TO_END).awaitTermination()
+    return f"{out}/tables"
+
+
+def daily_checkpoint_flow_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running daily checkpoint flow without passes that arrive over 24 hours after their day's end."""
+    out = _run_by_arrival(spark, tables_dir, "daily_checkpoint_flow_watermarked", jobs.start_daily_flow_watermarked)
+    return jobs.read_daily_flow(spark, out)
+
+
+def daily_road_vehicles_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicles per road and day under the same bound."""
+    out = _run_by_arrival(spark, tables_dir, "daily_road_vehicles_watermarked", jobs.start_road_vehicles_watermarked)
+    return jobs.read_road_members(spark, out).groupBy("day", "road_id").agg(F.count_distinct("car").alias("vehicles"))
+
+
 def dashboard_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that the live dashboards read, as it stands at the topic's latest arrival."""
     out = _run(spark, tables_dir, "dashboard_store", jobs.start_dashboard, parts=4, compact_every=2)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.temporal import event_day
-from roadwatch.operators import quality, replay, serving
+from roadwatch.operators import quality, serving
 from roadwatch.sources import messages, tables
 
 
@@ -51,21 +51,3 @@ def live_daily_flow_keys(spark: SparkSession, tables_dir: str, ttl: int = servin
     )
     as_of = _topic(spark, tables_dir).select(F.max("arrival_time")).scalar()
     return serving.live_keys(totals, as_of, ttl)
-
-
-def daily_checkpoint_flow_watermarked(spark: SparkSession, tables_dir: str,
-                                      lateness_seconds: int = 86400, batch_seconds: int = 5) -> DataFrame:
-    """Daily checkpoint flow as a stream in 5-second arrival batches with a
-    24-hour lateness bound would report it (passes of closed days dropped)."""
-    counted = replay.parts(decoded_passes(spark, tables_dir), ["card"], [F.count(F.lit(1)).alias("passes")],
-                           batch_seconds)
-    kept = replay.keep_unclosed(counted, lateness_seconds)
-    return kept.groupBy(replay.day_of().alias("day"), "card").agg(F.sum("passes").alias("passes"))
-
-
-def daily_road_vehicles_watermarked(spark: SparkSession, tables_dir: str,
-                                    lateness_seconds: int = 86400, batch_seconds: int = 5) -> DataFrame:
-    """Distinct vehicles per road and day under the same lateness bound."""
-    seen = replay.parts(decoded_passes(spark, tables_dir), ["road_id", "car"], [], batch_seconds)
-    kept = replay.keep_unclosed(seen, lateness_seconds)
-    return kept.groupBy(replay.day_of().alias("day"), "road_id").agg(F.count_distinct("car").alias("vehicles"))

@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.temporal import SECONDS_PER_DAY, event_day
-from roadwatch.operators import documents, flow, store, values, watch, windows
+from roadwatch.operators import documents, flow, lateness, store, values, watch, windows
 from roadwatch.operators.lookup import locate_as_of
-from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA
+from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA, MESSAGE_KEY
 from roadwatch.sources import checkpoint_file, watchlist
 from roadwatch.sources.messages import classify_messages
 from roadwatch.streaming.topic import distinct_records, records_and_first_visits
@@ -387,13 +387,13 @@ def _day_end(tz: str = "UTC"):
     return F.timestamp_seconds((day_index("time", tz).cast("long") + 1) * F.lit(SECONDS_PER_DAY))
 
 
-def _watermarked(raw: DataFrame, lateness_seconds: int, keys: list[str]) -> DataFrame:
+def _watermarked(raw: DataFrame, lateness_seconds: int) -> DataFrame:
     """Valid passes with ``day_end``; rows of closed days are dropped by Spark.
 
     The watermark is put on ``day_end`` (the UTC midnight ending the pass's
     day).  Day ends lie on the day grid, so a delay of ``lateness + 1 day``
     on ``day_end`` closes exactly the days whose end is at or before the
-    greatest event time minus ``lateness``.  De-duplicating on ``keys`` plus
+    greatest event time minus ``lateness``.  De-duplicating records together with
     ``day_end`` both drops passes of closed days and evicts their state.
 
     Records that don't decode are left out first, so that they can't close a
@@ -404,31 +404,48 @@ def _watermarked(raw: DataFrame, lateness_seconds: int, keys: list[str]) -> Data
     decoded = classified.select(F.inline(F.array(F.struct(*classified.columns))))
     valid = decoded.where(F.col("reason").isNull()).drop("reason").withColumn("day_end", _day_end())
     delay = f"{lateness_seconds + SECONDS_PER_DAY} seconds"
-    return valid.withWatermark("day_end", delay).dropDuplicates([*keys, "day_end"])
+    return valid.withWatermark("day_end", delay).dropDuplicates([*MESSAGE_KEY, "day_end"])
+
+
+def _in_time(out: str, body: Callable[[DataFrame, int], None], lateness_seconds: int) -> Handler:
+    """Run the body on the batch's passes that arrive before their day closes.
+
+    Spark's watermark moves once per micro-batch.  The stored closings judge
+    each slice of arrivals within it, so that large batches give what small ones would.
+    """
+    table, schema = f"{out}/closings", store.with_batch_id(lateness.CLOSING_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store.write_batch(lateness.closings(batch, lateness_seconds), table, batch_id)
+            closed = store.read_batches(batch.sparkSession, table, schema).where(F.col("batch_id") <= batch_id)
+            body(lateness.in_time(batch, closed), batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
 
 
 def start_daily_flow_watermarked(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                                  lateness_seconds: int = 86400) -> StreamingQuery:
     """Daily checkpoint flow that drops passes for days already closed."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(flow.daily_flow(batch, "card"), f"{out}/daily_flow", batch_id, ("day",))
+    def body(passes: DataFrame, batch_id: int) -> None:
+        store.write_batch(flow.daily_flow(passes, "card"), f"{out}/daily_flow", batch_id, ("day",))
 
-    stream = _watermarked(raw, lateness_seconds, ["topic", "kafka_partition", "kafka_offset"])
-    return _start(stream, handle, checkpoint, trigger)
+    return _start(_watermarked(raw, lateness_seconds), _in_time(out, body, lateness_seconds), checkpoint, trigger)
 
 
 def start_road_vehicles_watermarked(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                                     lateness_seconds: int = 86400) -> StreamingQuery:
-    """Distinct vehicles per road and day, with the plate sets held in
-    bounded streaming state and new members written per batch."""
+    """Distinct vehicles per road and day that arrive before the day closes."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("road_id", "car", event_day("time").alias("day"))
-        store.write_batch(fresh, f"{out}/members", batch_id, ("day",))
+    def body(passes: DataFrame, batch_id: int) -> None:
+        seen = flow.distinct_visits(passes).select("road_id", "car", "day")
+        store.write_batch(seen, f"{out}/members", batch_id, ("day",))
 
-    stream = _watermarked(raw, lateness_seconds, ["road_id", "car"])
-    return _start(stream, handle, checkpoint, trigger)
+    return _start(_watermarked(raw, lateness_seconds), _in_time(out, body, lateness_seconds), checkpoint, trigger)
 
 
 # --- compaction -------------------------------------------------------------------------------

@@ -9,11 +9,19 @@ from roadwatch.operators import flow, store, values, windows
 from roadwatch.plans import streams, topic
 from roadwatch.streaming import jobs
 from tests.compare import spark_rows
-from tests.test_streams import SCALE, run_twice_with_replay, topic_files  # noqa
+from tests.streamkit import split_topic
+from tests.test_streams import SCALE, run_twice_with_replay
 
 UTC = dt.timezone.utc
 
 
+@pytest.fixture(scope="module")
+def topic_files(root, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("topic"))
+    split_topic(f"{root}/{SCALE}", folder, 3)
+    return folder
+
+
 def _expected(passes):
     """Each metric straight from all passes."""
     day = F.timestamp_seconds(F.floor(F.col("time") / 86400) * 86400)
@@ -34,7 +42,7 @@ def _expected(passes):
 
 
 @pytest.mark.parametrize("every", [None, 2])
-def test_stored_values_equal_a_count_of_all_passes(spark, root, topic_files, scratch, every):  # noqa
+def test_stored_values_equal_a_count_of_all_passes(spark, root, topic_files, scratch, every):
     out, _ = run_twice_with_replay(spark, topic_files, jobs.start_dashboard, scratch, compact_every=every)
     want = _expected(topic.decoded_passes(spark, f"{root}/{SCALE}"))
     assert spark_rows(jobs.read_dashboard(spark, out).drop("day"), digits=9) == spark_rows(want, digits=9)
@@ -111,7 +119,7 @@ def test_windows_keep_the_latest_value(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(60, 1, 5), (120, 1, 5), (180, 2, 5), (240, 1, 3), (300, 1, 3)]
 
 
-def test_backfilled_documents_outrank_the_topics(spark, root, topic_files, scratch, monkeypatch):  # noqa
+def test_backfilled_documents_outrank_the_topics(spark, root, topic_files, scratch, monkeypatch):
     from roadwatch.sources import tables
 
     feed = tables.table_path(f"{root}/{SCALE}", "checkpoint_feed")

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.operators import flow, replay
+from roadwatch.operators import flow, lateness
 from roadwatch.schema import MESSAGE_SCHEMA
 from roadwatch.streaming import jobs
 from roadwatch.streaming.topic import topic_file_stream
+from tests.streamkit import drop_last_commit
 
 DAY = 86400
 D1 = 1709510400  # 2024-03-04 00:00 UTC, "day 1"
@@ -45,19 +47,27 @@ def test_closed_day_drops_late_passes(spark):
     from roadwatch.sources.messages import decode_pass_messages
 
     decoded = decode_pass_messages(spark.createDataFrame(_records(), MESSAGE_SCHEMA))
-    seen = replay.keep_unclosed(replay.parts(decoded, ["road_id", "car"], []))
-    vehicles = {str(r.day): r.n for r in seen.groupBy(replay.day_of().alias("day")).agg(
-        F.count_distinct("car").alias("n")).collect()}
-    assert vehicles["2024-03-04"] == 2
-    counted = replay.keep_unclosed(replay.parts(decoded, ["card"], [F.count(F.lit(1)).alias("passes")]))
-    passes = {str(r.day): r.n for r in counted.groupBy(replay.day_of().alias("day")).agg(
-        F.sum("passes").alias("n")).collect()}
-    assert passes == {"2024-03-04": 3, "2024-03-07": 2}
+    kept = lateness.in_time(decoded, lateness.closings(decoded))
+    assert {str(r.day): r.vehicles for r in flow.daily_vehicles(kept, "road_id").collect()}["2024-03-04"] == 2
+    assert {str(r.day): r.passes for r in flow.daily_flow(kept).collect()} == {"2024-03-04": 3, "2024-03-07": 2}
     nolimit = {str(r.day): r.vehicles for r in flow.daily_vehicles(decoded, "road_id").collect()}
     assert nolimit["2024-03-04"] == 3
 
 
-def test_streaming_watermark_matches_replay(spark, scratch):
+@pytest.mark.parametrize("cuts", [[], [1], [2, 4], [3, 5, 6, 7]])
+def test_any_micro_batches_drop_the_same_passes(spark, scratch, cuts):
+    records = _records()
+    for i, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(records)])):
+        spark.createDataFrame(records[start:end], MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic/part={i}")
+        for again in range(2):
+            raw = topic_file_stream(spark, f"{scratch}/topic/part=*")
+            jobs.start_daily_flow_watermarked(raw, f"{scratch}/out", f"{scratch}/ck", trigger={"availableNow": True}).awaitTermination()
+            if not again:
+                drop_last_commit(f"{scratch}/ck")
+    assert {str(r.day): r.passes for r in jobs.read_daily_flow(spark, f"{scratch}/out").collect()} == {"2024-03-04": 3, "2024-03-07": 2}
+
+
+def test_streaming_watermark_in_five_second_batches(spark, scratch):
     import os
 
     import pyarrow as pa
