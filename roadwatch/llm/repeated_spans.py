@@ -33,6 +33,8 @@ from roadwatch.llm.storage import stored
 from roadwatch.llm.texts import text_runs
 
 LENGTH = 200
+# Text hashed at once; every byte takes about a hundred more for its hashes.
+RUN_BYTES = 1_000_000
 # Members of one bucket that are sorted in one task; larger buckets are spread.
 BUCKET_MEMBERS = 2_000
 # Members of all buckets that one call sorts together.
@@ -83,7 +85,7 @@ def cover(texts: list[str | None], length: int) -> dict[str, np.ndarray]:
 
 def _cover_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_runs(batches, "text"):
+        for batch in text_runs(batches, "text", RUN_BYTES):
             found = cover(batch.column("text").to_pylist(), length)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(found["text"])), pa.array(found["anchor"]), pa.array(found["context"]),
@@ -246,7 +248,7 @@ def _gone(size: int, spans: list[dict], length: int) -> np.ndarray:
 
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_runs(batches, "text"):
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 left = data = (text or "").encode("utf-8", "surrogatepass")
