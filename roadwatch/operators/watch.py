@@ -11,8 +11,7 @@ from roadwatch.functions.encoding import encode_pass
 def hits(passes: DataFrame, plates: DataFrame) -> DataFrame:
     """Passes whose plate exactly equals a listed plate (a semi-join).
 
-    Repeats are kept; null plates never match.  The list is broadcast when
-    its size is within the proven bound.
+    Repeats are kept; null plates never match.
     """
     return passes.join(plates.select("car").distinct(), "car", "left_semi")
 

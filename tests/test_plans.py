@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadwatch.plans import dimensions, history, topic
+from roadwatch.plans import dimensions, history, streams, topic
 
 JOBS = [
     (history, n) for n in [
@@ -15,11 +15,14 @@ JOBS = [
         "pseudonymised_search_documents", "encode_passes", "pseudonymise_plates", "plate_hash_sql_function",
         "pseudonymise_plates_compat", "pseudonymised_road_roster", "daily_flow_serving_keys",
         "sliding_flow_serving_keys", "road_vehicles_serving_keys", "speed_window_serving_hashes",
-        "trail_serving_lists",
+        "trail_serving_lists", "plate_route_daily", "checkpoint_travel_times", "cloned_plate_sightings",
+        "watchlist_companions", "road_congestion_episodes", "checkpoint_outages",
     ]
 ] + [(topic, n) for n in [
     "decode_pass_messages", "pass_message_rejects", "redelivered_messages", "late_arrival_profile",
-    "live_daily_flow_keys", "daily_checkpoint_flow_watermarked", "daily_road_vehicles_watermarked",
+    "live_daily_flow_keys",
+]] + [(streams, n) for n in [
+    "daily_checkpoint_flow_watermarked", "daily_road_vehicles_watermarked",
 ]] + [(dimensions, n) for n in [
     "checkpoint_dimension_load", "checkpoint_dimension_as_of", "checkpoint_line_rejects",
     "watchlist_snapshot", "watchlist_intervals",
