@@ -196,11 +196,13 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     places = texts.mapInArrow(
         _cover_rows(length), "key long, anchor long, context long, start int, windows int, lead int")
     at = F.struct("key", "start")
+    # Finding the first place makes Spark sort, so it is left out where it isn't needed.
+    first = F.min(at) if keep_one else F.max(F.lit(0))
     anchors = stored(places.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"), F.min(at).alias("one")).where(
+        F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"), first.alias("one")).where(
         "n > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed"), "one"), "repeated_anchors")
     again = stored(places.join(anchors, "anchor"), "repeated_places")
-    kept = ((at == F.col("one")) & F.lit(keep_one)).alias("kept")
+    kept = (at == F.col("one") if keep_one else F.lit(False)).alias("kept")
     whole = again.where("not mixed").select("key", "start", "windows", kept)
     # Places with the same surroundings are one member of their bucket.
     place = F.struct("key", "start", "windows", "lead")
@@ -225,7 +227,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
         _sort_buckets(length, keep_one), "key long, start int, windows int, kept boolean")
     strings = pieces.where("large").mapInPandas(_each_window(length), "key long, start int, copies long, string long")
     several = (F.count(F.lit(1)) > 1) | (F.lit(keep_one) & (F.max("copies") > 1))
-    twice = strings.groupBy("string").agg(several.alias("several"), F.min(at).alias("one")).where("several").select("string", "one")
+    twice = strings.groupBy("string").agg(several.alias("several"), first.alias("one")).where("several").select("string", "one")
     spread = strings.where(F.lit(keep_one) | (F.col("copies") == 1)).join(twice, "string").select(
         "key", "start", F.lit(1).alias("windows"), kept)
     spans = whole.unionByName(copied).unionByName(sorted_).unionByName(spread)
