@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.encoding import encode_pass
+from roadwatch.operators.routes import UNREAD
 
 
 def hits(passes: DataFrame, plates: DataFrame) -> DataFrame:
@@ -32,6 +35,37 @@ def hits_at_arrival(passes: DataFrame, periods: DataFrame, at: str = "arrival_ti
     return p.join(per, cond, "left_semi")
 
 
+def _compared(plate: str):
+    """A plate without the spaces around it and with a-z as capitals."""
+    return F.translate(F.trim(plate), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _shortened(form: str):
+    """A text and all texts that lack one of its characters.
+
+    Two texts that differ by one character replaced, inserted or deleted have one of these in common.
+    """
+    places = F.sequence(F.lit(1), F.greatest(F.length(form), F.lit(1)))
+    without = F.transform(places, lambda i: F.concat(F.substring(form, F.lit(1), i - 1), F.substring(form, i + 1, F.length(form))))
+    return F.explode(F.array_distinct(F.concat(F.array(F.col(form)), without)))
+
+
+def near_plates(passes: DataFrame, plates: DataFrame) -> DataFrame:
+    """Plates read that differ from a listed one by a character at most, or only in spelling.
+
+    Both sides are joined on what is left without one character, so that no
+    plate meets all others.  ``distance`` is 0 if only case or the spaces
+    around a plate differ.  Plates equal as stored are hits and left out.
+    """
+    read = passes.where(F.trim("car") != UNREAD).groupBy(F.col("car").alias("read_as")).agg(
+        F.count(F.lit(1)).alias("passes"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    read = read.withColumn("_read", _compared("read_as"))
+    listed = plates.select("car").distinct().withColumn("_listed", _compared("car"))
+    pairs = read.withColumn("_part", _shortened("_read")).join(listed.withColumn("_part", _shortened("_listed")), "_part")
+    near = pairs.where("car != read_as").withColumn("distance", F.levenshtein("_listed", "_read")).where("distance <= 1")
+    return near.select("car", "read_as", "distance", "passes", "first_time", "last_time").distinct()
+
+
 def trail_entries(hit_rows: DataFrame) -> DataFrame:
     """One trail entry per hit: ``car, time, payload`` (JSON of the nine fields)."""
     return hit_rows.select("car", "time", encode_pass().alias("payload"))

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators import dimension
+from roadwatch.session import run_dir
 from roadwatch.sources import checkpoint_file, tables, watchlist
 
 # Instant at which the dimension is replayed by default.
@@ -14,9 +16,11 @@ DIMENSION_AS_OF = datetime(2024, 3, 10, tzinfo=timezone.utc)
 
 
 def checkpoint_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per checkpoint: the last valid line over all loads, in
-    ``(load_id, line_no)`` order, with the line's coordinates and origin."""
-    return checkpoint_file.checkpoint_dimension(tables.checkpoint_feed(spark, tables_dir))
+    """The stored dimension after all loads were upserted into it: one row per
+    checkpoint, the last valid line in ``(load_id, line_no)`` order."""
+    table = run_dir(spark, "checkpoint_dimension")
+    dimension.load_into(spark, tables.checkpoint_feed(spark, tables_dir), table)
+    return dimension.current(spark, table)
 
 
 def checkpoint_dimension_as_of(spark: SparkSession, tables_dir: str, as_of=DIMENSION_AS_OF) -> DataFrame:

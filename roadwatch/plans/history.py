@@ -6,13 +6,15 @@ zone is given.  Every row is a pass: identical rows count separately.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.digest import plate_digest, plate_digest_legacy, register_plate_hash
 from roadwatch.functions.encoding import encode_pass
 from roadwatch.functions.keys import document_id
-from roadwatch.operators import documents, episodes, flow, incremental, lookup, quality, routes, serving, watch, windows
+from roadwatch.operators import documents, episodes, flow, forecast, incremental, lookup, network, quality, routes, serving, watch, windows
 from roadwatch.schema import HISTORY_FIELDS
 from roadwatch.session import run_dir
 from roadwatch.sources import checkpoint_file, tables, watchlist
@@ -21,6 +23,8 @@ from roadwatch.sources import checkpoint_file, tables, watchlist
 LOCAL_TZ = "Asia/Shanghai"
 # Salt appended to plates before hashing.
 PLATE_SALT = "cp-2024"
+# Day that is forecast by default (UTC).
+FORECAST_DAY = date(2024, 3, 17)
 
 
 def _history(spark, tables_dir) -> DataFrame:
@@ -111,6 +115,14 @@ def checkpoint_daily_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow.daily_mean_speed(_history(spark, tables_dir), "card")
 
 
+# --- forecast -----------------------------------------------------------------------------
+
+
+def checkpoint_flow_forecast(spark: SparkSession, tables_dir: str, day: date = FORECAST_DAY) -> DataFrame:
+    """Expected passes of each checkpoint in each hour of ``day``, from the days before it."""
+    return forecast.hourly_forecast(_history(spark, tables_dir), day)
+
+
 # --- sliding windows ----------------------------------------------------------------------
 
 
@@ -164,6 +176,18 @@ def checkpoint_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.travel_times(routes.stops(_history(spark, tables_dir)))
 
 
+def origin_destination_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys per day by the checkpoints where they began and ended, and how many vehicles made them."""
+    return routes.origins_and_destinations(routes.stops(_history(spark, tables_dir)))
+
+
+def checkpoint_reach_times(spark: SparkSession, tables_dir: str, starts: int = 10) -> DataFrame:
+    """How soon every checkpoint can be reached from the busiest ones, by the usual times between checkpoints."""
+    passes = _history(spark, tables_dir)
+    links = network.links(routes.trips(routes.stops(passes)))
+    return network.reach_times(links, network.busiest(passes, starts), run_dir(spark, "checkpoint_reach_times"))
+
+
 def cloned_plate_sightings(spark: SparkSession, tables_dir: str, max_speed: float = 200.0) -> DataFrame:
     """Stops too far from the plate's previous one for the time between: a cloned or misread plate."""
     return routes.unreachable_stops(routes.stops(_history(spark, tables_dir)), _dimension(spark, tables_dir), max_speed)
@@ -188,6 +212,11 @@ def sighting_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch.trails(entries)
 
 
+def misread_watchlist_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates read that are a listed one with a character misread, or in another spelling, and when they were seen."""
+    return watch.near_plates(_history(spark, tables_dir), _listed(spark, tables_dir))
+
+
 def watchlist_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listed plate: sightings, checkpoints, first and last pass."""
     return watch.first_last_seen(_listed(spark, tables_dir), watchlist_hits(spark, tables_dir))

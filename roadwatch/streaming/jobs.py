@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.functions.temporal import SECONDS_PER_DAY, event_day
 from roadwatch.operators import documents, flow, lateness, store, values, watch, windows
 from roadwatch.operators.lookup import locate_as_of
-from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA, MESSAGE_KEY
-from roadwatch.sources import checkpoint_file, watchlist
+from roadwatch.schema import DECODED_FIELDS, EDIT_SCHEMA, FEED_SCHEMA, HISTORY_FIELDS, HISTORY_SCHEMA, MESSAGE_KEY, PASS_FIELDS
+from roadwatch.sources import archive, checkpoint_file, watchlist
 from roadwatch.sources.messages import classify_messages
 from roadwatch.streaming.topic import distinct_records, records_and_first_visits
 
@@ -349,8 +349,39 @@ def start_land_history(raw: DataFrame, out: str, checkpoint: str, trigger: dict
 
 
 def read_landed_history(spark: SparkSession, out: str) -> DataFrame:
+    """All passes landed from the topic or added from an archive."""
     schema = store.with_batch_id(HISTORY_SCHEMA, _DAY)
-    return store.read_batches(spark, f"{out}/history", schema).select(*HISTORY_FIELDS)
+    landed, added = (store.read_batches(spark, f"{out}/{table}", schema) for table in ("history", "archived"))
+    return landed.unionByName(added).select(*HISTORY_FIELDS)
+
+
+_ARCHIVE_REJECT = T.StructType([T.StructField(c, T.StringType()) for c in ("source_file", "value", "reason")])
+
+
+def load_archive(spark: SparkSession, out: str, path: str) -> None:
+    """Add the passes of an archive (text files, a JSON object per line) that the landed history lacks.
+
+    Passes have no id, and one sent twice counts twice.  So the lines of each
+    distinct pass are counted against the rows that the history has of it, and
+    only the surplus is added, without a landing time.  A repeated load finds
+    no surplus; one that was cut short leaves the rest of it to the next.  The
+    additions are a table of their own, so the landing stream may go on.
+    Lines that don't decode go to ``<out>/archive_rejects``.
+    """
+    table, schema = f"{out}/archived", store.with_batch_id(HISTORY_SCHEMA, _DAY)
+    last = store.read_batches(spark, table, schema).agg(F.max("batch_id")).first()[0]
+    number = 0 if last is None else last + 1
+    held = read_landed_history(spark, out).select(*PASS_FIELDS, F.lit(-1).alias("n"))
+    counts = archive.archived_passes(spark, path).withColumn("n", F.lit(1)).unionByName(held).groupBy(*PASS_FIELDS).agg(F.sum("n").alias("n"))
+    surplus = counts.where("n > 0").select(*PASS_FIELDS, F.explode(F.sequence(F.lit(1), F.col("n"))))
+    added = surplus.select(*PASS_FIELDS, F.lit(None).cast("timestamp").alias("received_at"), event_day("time").alias("day"))
+    store.write_batch(archive.archive_rejects(spark, path), f"{out}/archive_rejects", number)
+    store.write_batch(added, table, number, ("day",))
+
+
+def read_archive_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Lines of loaded archives that gave no pass, once for each load."""
+    return store.read_batches(spark, f"{out}/archive_rejects", store.with_batch_id(_ARCHIVE_REJECT)).drop("batch_id")
 
 
 # --- approximate distinct vehicles ----------------------------------------------------------

@@ -4,6 +4,8 @@ import os
 from roadwatch.operators import dimension
 from roadwatch.plans import dimensions
 from roadwatch.sources import archive, checkpoint_file, tables
+from roadwatch.streaming import jobs
+from roadwatch.streaming.topic import topic_file_stream
 from tests.compare import spark_rows
 
 
@@ -46,3 +48,25 @@ def test_pass_archive_reader(spark, scratch):
     passes = archive.archived_passes(spark, f"{scratch}/archive")
     assert sorted((r.car, r.card, r.speed) for r in passes.collect()) == [("皖A1", 1, 50.5), ("皖A1", 1, 50.5), ("皖B2", 3, 7.0)]
     assert [r.reason for r in archive.archive_rejects(spark, f"{scratch}/archive").collect()] == ["malformed"]
+
+
+def test_archive_adds_only_what_the_history_lacks(spark, scratch):
+    # Made-up archived passes for the test: one three times, one that the history has more often, and one with a null.
+    passes = {"twice": '{"car":"A1","card":1,"road_id":2,"time":1709510400,"speed":50}', "held": '{"car":"B2","card":1,"road_id":2,"time":1709510400,"speed":7}',
+              "null": '{"car":"C3","city_code":null,"card":1,"road_id":2,"time":1709596800,"speed":-0.0}'}
+    os.makedirs(f"{scratch}/archive")
+    with open(f"{scratch}/archive/part-0.json", "w", encoding="utf-8") as f:
+        f.write("\n".join([passes["twice"]] * 3 + [passes["held"], passes["null"], "{bad"]) + "\n")
+    landed = spark.createDataFrame(
+        [("t", 0, i, dt.datetime(2024, 3, 5), v) for i, v in enumerate([passes["twice"], passes["held"], passes["held"]])],
+        "topic string, kafka_partition int, kafka_offset long, arrival_time timestamp, value string")
+    landed.write.parquet(f"{scratch}/topic")
+    stream = topic_file_stream(spark, f"{scratch}/topic")
+    jobs.start_land_history(stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    before = spark_rows(jobs.read_landed_history(spark, f"{scratch}/out"))
+    for _ in range(2):
+        jobs.load_archive(spark, f"{scratch}/out", f"{scratch}/archive")
+        rows = spark_rows(jobs.read_landed_history(spark, f"{scratch}/out"))
+        assert rows >= before
+        assert sorted((r[0], r[-1]) for r in (rows - before).elements()) == [("A1", None), ("A1", None), ("C3", None)]
+    assert [r.reason for r in jobs.read_archive_rejects(spark, f"{scratch}/out").collect()] == ["malformed"] * 2

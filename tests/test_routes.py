@@ -1,12 +1,13 @@
 """Stops, routes and episodes at the edges of blocks, buckets and days, against plain loops."""
 
 import datetime as dt
+import heapq
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.operators import episodes, routes
+from roadwatch.operators import episodes, network, routes
 
 DAY = 86400
 CAR_STOPS = "car string, time long, card long"
@@ -93,3 +94,43 @@ def test_silences_longer_than_blocks_and_at_the_end(spark):
     found = episodes.silences(spark.createDataFrame(rows, "card long, time long"), 100)
     assert sorted(map(tuple, found.collect())) == [(1, 100, 1000, 900), (2, 199, 300, 101), (2, 300, None, 700), (3, 899, None, 101)]
     assert episodes.silences(spark.createDataFrame([], "card long, time long")).count() == 0
+
+
+def test_journeys_match_a_plain_walk(spark):
+    draw = random.Random(4)
+    rows = {(car, draw.randrange(5 * DAY), draw.randrange(3)) for car in "abcd" for _ in range(120)}
+    rows |= {("hour", DAY - 10, 1), ("hour", DAY + 3590, 2), ("late", 0, 1), ("late", 3601, 2), ("one", 5, 1), ("twin", 7, 2), ("twin", 7, 1)}
+    want = []
+    for car in {r[0] for r in rows}:
+        run = []
+        for stop in [*sorted(r[1:] for r in rows if r[0] == car), (10**9, 0)]:
+            if run and stop[0] - run[-1][0] > 3600:
+                if len(run) > 1:
+                    want.append((car, *run[0], *run[-1]))
+                run = []
+            run.append(stop)
+    assert _rows(routes.journeys(spark.createDataFrame(list(rows), CAR_STOPS))) == sorted(want)
+    assert ("twin", 7, 1, 7, 2) in want and ("hour", DAY - 10, 1, DAY + 3590, 2) in want
+
+
+def test_quickest_ways_match_plain_search(spark, scratch):
+    draw = random.Random(5)
+    ends = {(draw.randrange(25), draw.randrange(25)): draw.randrange(0, 40) / 2 for _ in range(60)}
+    # A chain, and two equally quick ways of which one has fewer links.
+    ends |= {(100 + i, 101 + i): 1.0 for i in range(12)} | {(100, 103): 3.0, (1, 100): 5.0}
+    links = {k: v for k, v in ends.items() if k[0] != k[1]}
+    want = []
+    for start in (1, 2, 999):
+        found, heap = {}, [(0.0, 0, start)]
+        while heap:
+            seconds, n, card = heapq.heappop(heap)
+            if card not in found:
+                found[card] = (seconds, n)
+                for (a, b), more in links.items():
+                    if a == card:
+                        heapq.heappush(heap, (seconds + more, n + 1, b))
+        want += [(start, card, *way) for card, way in found.items()]
+    table = spark.createDataFrame([(*k, v) for k, v in links.items()], "from_card long, to_card long, seconds double")
+    starts = spark.createDataFrame([(1,), (2,), (999,)], "card long")
+    assert _rows(network.reach_times(table, starts, scratch)) == sorted(want)
+    assert (999, 999, 0.0, 0) in want

@@ -66,3 +66,29 @@ def test_plates_match_exactly(spark):
     plates = spark.createDataFrame([("皖A1",), (" 皖A2",)], "car string")
     passes = spark.createDataFrame([("皖A1",), ("皖a1",), ("皖A2",), (None,), ("皖A1",)], "car string")
     assert sorted(r.car for r in watch.hits(passes, plates).collect()) == ["皖A1", "皖A1"]
+
+
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_plates_match_all_pairs(spark):
+    # Made-up plates: misread, in another spelling, very short, and with two characters in the other order.
+    read = ["皖A123", "皖a123", " 皖A123 ", "京A123", "A123", "皖A1234", "皖A132", "", "x", "　皖A123", "𠀀A123", "未识别", " 未识别", None, "ß1", "SS1"]
+    listed = ["皖A123", "A123 ", "X", "ß1", "皖A12"]
+    passes = spark.createDataFrame([(c, t) for c in read for t in (5, 9, 9)], "car string, time long")
+    want = []
+    for car in listed:
+        for other in read:
+            if other is None or other.strip(" ") == "未识别" or car == other:
+                continue
+            a, b = ("".join(x.upper() if x.isascii() else x for x in plate.strip(" ")) for plate in (car, other))
+            if _distance(a, b) <= 1:
+                want.append((car, other, _distance(a, b), 3, 5, 9))
+    found = watch.near_plates(passes, spark.createDataFrame([(c,) for c in listed], "car string"))
+    assert sorted(map(tuple, found.collect())) == sorted(want)
