@@ -116,7 +116,9 @@ def _decode(vocabulary: Vocabulary):
             data[piece] = bytes([byte])
         sizes = np.array([len(d) for d in data])
         starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(data), np.uint8)
-        for batch in text_runs(batches, "ids", DECODE_IDS):
+        # The ids come within the row only, so that they aren't sent twice.
+        parts = (pa.RecordBatch.from_arrays([b.column("row"), pc.struct_field(b.column("row"), "ids")], ["row", "ids"]) for b in batches)
+        for batch in text_runs(parts, "ids", DECODE_IDS):
             lists = batch.column("ids")
             ids = lists.flatten().to_numpy()
             ends = np.append(0, np.cumsum(sizes[ids]))
@@ -131,6 +133,6 @@ def _decode(vocabulary: Vocabulary):
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``row`` and ``text`` of rows with ``row`` and ``ids``; null ids give a null text."""
-    kind = encoded.schema["row"].dataType.simpleString()
-    return encoded.select("row", "ids").mapInArrow(_decode(vocabulary), f"row {kind}, text string")
+    """``row`` (the whole input row) and ``text``, decoded from the column ``ids``; null ids give a null text."""
+    rows = encoded.select(F.struct(*[encoded[c] for c in encoded.columns]).alias("row"))
+    return rows.mapInArrow(_decode(vocabulary), f"row {rows.schema['row'].dataType.simpleString()}, text string")

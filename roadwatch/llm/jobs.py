@@ -59,8 +59,7 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode.encode(docs.select("doc_id", "text", "hash"), vocabulary)
     # Stored, so that a task doesn't hold the workers of both steps.
     ids = stored(encoded.select("row.doc_id", "row.hash", "ids"), "piece_ids")
-    kept = ids.select(F.struct("doc_id", "hash", "ids").alias("row"), "ids")
-    return encode.decode(kept, vocabulary).select(
+    return encode.decode(ids, vocabulary).select(
         "row.doc_id", F.size("row.ids").alias("n_tokens"), "row.ids",
         (F.xxhash64("text") == F.col("row.hash")).alias("round_trip"))
 

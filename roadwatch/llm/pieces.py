@@ -77,6 +77,17 @@ class Vocabulary:
         return maybe[right], self._ids[place[right]]
 
 
+def _likelihoods(scores: np.ndarray) -> np.ndarray:
+    """Logarithms of the pieces' probabilities.
+
+    Files of the BPE kind score a piece by minus its rank.  Sums of ranks would
+    favour many short pieces, so ranks become shares by Zipf's law.
+    """
+    if (scores != np.round(scores)).any():
+        return scores
+    return -np.log(2.7 - scores) - np.log((1 / (2.7 + np.arange(len(scores)))).sum())
+
+
 def read_vocabulary(model_file: str) -> Vocabulary:
     """Read the pieces of a SentencePiece model file; control pieces can't occur in text."""
     from sentencepiece import SentencePieceProcessor
@@ -85,7 +96,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     size = model.get_piece_size()
     special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(size)]
     pieces = [b"" if special[i] else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
-    return Vocabulary(pieces, np.array([model.get_score(i) for i in range(size)]),
+    return Vocabulary(pieces, _likelihoods(np.array([model.get_score(i) for i in range(size)])),
                       np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
 
 

@@ -16,10 +16,19 @@ pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocab
 def test_pieces_give_back_every_text(spark):
     vocabulary = pieces.read_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
     found = encode.decode(encode.encode(odd_documents(spark), vocabulary), vocabulary).collect()
-    assert {r["row"]["doc_id"]: r["text"] for r in found} == odd_texts()
+    assert {r["row"]["row"]["doc_id"]: r["text"] for r in found} == odd_texts()
     assert encode.encode(empty_documents(spark), vocabulary).count() == 0
 
 
+def test_many_parts_of_one_batch(spark, monkeypatch):
+    vocabulary = pieces.read_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
+    monkeypatch.setattr(encode, "ENCODE_BYTES", 2_000)
+    monkeypatch.setattr(encode, "DECODE_IDS", 500)
+    texts = spark.range(20_000, numPartitions=2).select("id", F.concat(F.lit("one of many texts "), F.col("id").cast("string")).alias("text"))
+    found = encode.decode(encode.encode(texts, vocabulary), vocabulary)
+    assert found.where(F.col("text") == F.concat(F.lit("one of many texts "), F.col("row.row.id").cast("string"))).count() == 20_000
+
+
 def test_best_path_matches_plain_search():
     vocabulary = pieces.read_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
     scores = encode._scores(vocabulary)
@@ -31,7 +40,14 @@ def test_best_path_matches_plain_search():
             best[end] = max((best[k] + scores[ids[data[k:end]]] for k in range(end) if data[k:end] in ids), default=-np.inf)
         found, _ = encode.encode_texts([text], vocabulary, scores)
         assert b"".join(vocabulary.pieces[i] for i in found) == data
-        assert scores[found].sum() == best[-1]
+        assert scores[found].sum() == pytest.approx(best[-1])
+
+
+def test_common_words_stay_whole():
+    vocabulary = pieces.read_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
+    text = "and the quick information however"
+    found, _ = encode.encode_texts([text], vocabulary, encode._scores(vocabulary))
+    assert [vocabulary.pieces[i].decode() for i in found] == [f" {word}" for word in text.split()]
 
 
 def test_tokens_match_the_library_and_return_from_files(spark):
