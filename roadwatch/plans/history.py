@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.digest import plate_digest, plate_digest_legacy, register_plate_hash
 from roadwatch.functions.encoding import encode_pass
 from roadwatch.functions.keys import document_id
-from roadwatch.operators import documents, episodes, flow, forecast, incremental, lookup, network, quality, routes, serving, watch, windows
+from roadwatch.operators import companions, documents, episodes, flow, forecast, incremental, lookup, network, quality, routes, serving, watch, windows
 from roadwatch.schema import HISTORY_FIELDS
 from roadwatch.session import run_dir
 from roadwatch.sources import checkpoint_file, tables, watchlist
@@ -195,7 +195,7 @@ def cloned_plate_sightings(spark: SparkSession, tables_dir: str, max_speed: floa
 
 def watchlist_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles seen within a minute of a watched one at several checkpoints."""
-    return routes.companions(routes.stops(_history(spark, tables_dir)), _listed(spark, tables_dir))
+    return companions.companions(routes.stops(_history(spark, tables_dir)), _listed(spark, tables_dir))
 
 
 # --- watchlist ------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.operators import episodes, network, routes
+from roadwatch.operators import companions, episodes, network, routes
 
 DAY = 86400
 CAR_STOPS = "car string, time long, card long"
@@ -54,7 +54,8 @@ def test_trips_end_with_an_hour(spark):
     assert _rows(routes.travel_times(spark.createDataFrame(rows, CAR_STOPS))) == [(dt.date(1970, 1, 1), 1, 2, 2, 1850.0)]
 
 
-def test_companions_match_all_pairs_at_a_busy_checkpoint(spark):
+@pytest.mark.parametrize("together", [companions.MEETINGS, 50])
+def test_companions_match_all_pairs_at_a_busy_checkpoint(spark, together):
     draw = random.Random(3)
     rows = {(f"v{draw.randrange(12)}", draw.randrange(1200), draw.choice((1, 1, 1, 2, 3))) for _ in range(300)}
     rows |= {("w", 600, 1), ("w", 1200, 2), ("edge", 540, 1), ("edge", 1260, 2), ("late", 539, 1), ("late", 1261, 2), ("late", 1260, 3)}
@@ -67,10 +68,19 @@ def test_companions_match_all_pairs_at_a_busy_checkpoint(spark):
                 times = [t for t, _ in met]
                 want.append((car, other, len({card for _, card in met}), len(met), min(times), max(times)))
     plates = spark.createDataFrame([(c,) for c in [*watched, "w"]], "car string")
-    assert _rows(routes.companions(spark.createDataFrame(list(rows), CAR_STOPS), plates)) == sorted(want)
+    assert _rows(companions.companions(spark.createDataFrame(list(rows), CAR_STOPS), plates, together=together)) == sorted(want)
     assert ("w", "edge", 2, 2, 600, 1200) in want and not any(r[:2] == ("w", "late") for r in want)
 
 
+def test_meetings_of_companions_are_not_shuffled(spark):
+    rows = [(f"v{i}", 10 * (i % 6), 1) for i in range(300)] + [("v0", 1000, 2), ("v1", 1000, 2)]
+    found = companions.companions(spark.createDataFrame(rows, CAR_STOPS), spark.createDataFrame([("v0",)], "car string"))
+    assert _rows(found) == [("v0", "v1", 2, 2, 0, 1000)]
+    # Only stops are dealt out; what they meet is neither grouped nor joined afterwards.
+    after, before = found._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")
+    assert "Repartition" in before and not any(step in after for step in ("Aggregate", "Join", "Repartition"))
+
+
 @pytest.mark.parametrize("block", [10, 50, 86400])
 def test_slow_windows_lie_in_one_episode(spark, block):
     draw = random.Random(2)
