@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.operators import flow, store, values, windows
+from roadwatch.operators import documents, flow, store, values, windows
 from roadwatch.plans import streams, topic
 from roadwatch.streaming import jobs
 from tests.compare import spark_rows
@@ -138,3 +138,10 @@ def test_backfilled_documents_outrank_the_topics(spark, root, topic_files, scrat
     assert after.keys() == before.keys() | {"new_1"} and jobs.read_search_documents(spark, out).count() == len(after)
     assert all(after[i]["camera_id"] is None and after[i]["car"] == before[i]["car"] for i in some)
     assert all(after[i] == before[i] for i in before if i not in some)
+
+
+def test_documents_are_picked_after_the_shuffle(spark):
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.DOCUMENT_SCHEMA if f.name not in ("id", "location", "_timestamp"))
+    found = documents.search_documents(spark.createDataFrame([], columns))
+    logical = found._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in logical.split("Repartition")[0] and "Aggregate" not in logical.split("Repartition")[1]
