@@ -325,7 +325,10 @@ def backfill_search_documents(spark: SparkSession, out: str, docs: DataFrame) ->
     """
     table = f"{out}/backfill"
     version = store.latest_version(spark, table)
-    store.write_version(documents.put_over(_backfilled(spark, out), docs), table, 1 if version is None else version + 1)
+    if version is None:
+        store.write_version(docs.select(*documents.DOCUMENT_COLUMNS), table, 1)
+    else:
+        store.write_version(documents.put_over(_backfilled(spark, out), docs), table, version + 1)
 
 
 def read_preview(spark: SparkSession, out: str) -> DataFrame:

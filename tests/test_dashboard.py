@@ -145,3 +145,13 @@ def test_documents_are_picked_after_the_shuffle(spark):
     found = documents.search_documents(spark.createDataFrame([], columns))
     logical = found._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in logical.split("Repartition")[0] and "Aggregate" not in logical.split("Repartition")[1]
+
+
+def test_first_backfill_computes_documents_once(spark, scratch, monkeypatch):
+    row = ("A_1", "A", None, 1, 2.0, 3, 4, None, None, None, None, None, None, 1000)
+    docs = spark.createDataFrame([row], documents.DOCUMENT_SCHEMA)
+    with monkeypatch.context() as patched:
+        # Comparing with documents stored before would compute the new ones twice.
+        patched.setattr(documents, "put_over", None)
+        jobs.backfill_search_documents(spark, scratch, docs)
+    assert [tuple(r) for r in jobs.read_search_documents(spark, scratch).collect()] == [row]
