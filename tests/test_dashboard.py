@@ -140,6 +140,17 @@ def test_backfilled_documents_outrank_the_topics(spark, root, topic_files, scrat
     assert all(after[i] == before[i] for i in before if i not in some)
 
 
+def test_many_files_make_a_batch_of_the_stored_topic(spark, root):
+    files = []
+
+    def start(raw, out, checkpoint, trigger):
+        return raw.writeStream.foreachBatch(lambda batch, _: files.append(batch.select(F.input_file_name()).distinct().count())).option(
+            "checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    streams._run(spark, f"{root}/sf0.001", "batches", start, parts=3)
+    assert len(files) == 3 and min(files) > 8
+
+
 def test_documents_are_picked_after_the_shuffle(spark):
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.DOCUMENT_SCHEMA if f.name not in ("id", "location", "_timestamp"))
     found = documents.search_documents(spark.createDataFrame([], columns))
