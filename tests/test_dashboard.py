@@ -151,6 +151,11 @@ def test_many_files_make_a_batch_of_the_stored_topic(spark, root):
     assert len(files) == 3 and min(files) > 8
 
 
+def test_current_values_need_no_sort(spark):
+    plan = values.latest_values(spark.createDataFrame([], values.SCHEMA))._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_documents_are_picked_after_the_shuffle(spark):
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.DOCUMENT_SCHEMA if f.name not in ("id", "location", "_timestamp"))
     found = documents.search_documents(spark.createDataFrame([], columns))
