@@ -29,11 +29,13 @@ BANDS, ROWS = 25, 5
 SIGNATURE = 127  # the least prime that fills the bands
 # Shingles that one task compares at once: some 100 MB with their texts.
 GROUP_SHINGLES = 1_000_000
+# Bytes of text hashed at once: hashing takes some 40 times as much memory.
+RUN_BYTES = 1_000_000
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and hash of each document's shingle set, and the hashes of its bands."""
-    for batch in text_runs(batches, "text"):
+    for batch in text_runs(batches, "text", RUN_BYTES):
         hashes, offsets = shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS)
         sizes = np.diff(offsets)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
@@ -48,11 +50,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["id", "n_shingles", "set_hash", "bands"])
 
 
+def _all_sets(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of many texts, hashed a run at a time."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    runs = [shingle_sets(run.column("text").to_pylist(), SHINGLE_WORDS) for run in text_runs([batch], "text", RUN_BYTES)]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in runs])
+    return np.concatenate([hashes for hashes, _ in runs]), np.append(0, np.cumsum(sizes))
+
+
 def _unite(percent: int):
     """Documents of one group that are alike, as links from each to the first of its kind."""
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, offsets = shingle_sets(rows["text"].tolist(), SHINGLE_WORDS)
+        hashes, offsets = _all_sets(rows["text"])
         _, hashes = np.unique(hashes, return_inverse=True)
         sizes, kind = np.diff(offsets), np.arange(len(rows))
         inside, waiting = np.zeros(hashes.max(initial=0) + 1, np.int64), np.ones(len(rows), bool)

@@ -158,16 +158,6 @@ def _sort_buckets(length: int, keep_one: bool):
     return sort
 
 
-def _cut(length: int):
-    """The bytes around each cover position that is to be sorted."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            texts = [t.encode("utf-8", "surrogatepass") for t in rows.pop("text")]
-            rows["bytes"] = [t[a:a + n + length - 1] for t, a, n in zip(texts, rows["start"], rows["windows"], strict=True)]
-            yield rows
-    return cut
-
-
 def _each_window(length: int):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -217,11 +207,12 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     sizes = members.groupBy("anchor").agg((F.count(F.lit(1)) > BUCKET_MEMBERS).alias("large"))
     one_of_each = F.struct(F.col("text")).alias("t")
     distinct = texts.groupBy("key").agg(F.min(one_of_each).alias("t")).select("key", "t.text")
-    schema = "anchor long, copies long, key long, start int, windows int, lead int, large boolean, bytes binary"
     wanted = members.join(stored(sizes, "bucket_sizes"), "anchor").select(
         "anchor", "copies", "key", "start", "windows", "lead", "large")
+    # The bytes around each place; Spark cuts them, so that no worker holds whole texts once for each place.
+    around = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("windows") + length - 1)
     pieces = stored(wanted.join(distinct, "key").select(
-        "anchor", "copies", "key", "start", "windows", "lead", "large", "text").mapInPandas(_cut(length), schema), "bucket_bytes")
+        "anchor", "copies", "key", "start", "windows", "lead", "large", around.alias("bytes")), "bucket_bytes")
     calls = max(1, members.count() // CALL_MEMBERS)
     sorted_ = pieces.where("not large").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(calls))).applyInPandas(
         _sort_buckets(length, keep_one), "key long, start int, windows int, kept boolean")

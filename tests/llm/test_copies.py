@@ -1,10 +1,13 @@
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadwatch.llm import exact_copies, near_copies
 from roadwatch.llm.components import components
+from roadwatch.llm.shingles import shingle_sets
 from tests.llm.rows import SCHEMA, empty_documents, odd_documents, odd_texts
 
 
@@ -95,3 +98,19 @@ def test_null_and_repeated_ids(spark):
     assert exact_copies.find_copies(docs).where("kept and group_size = 2").count() == 4
     assert exact_copies.drop_copies(docs).count() == 2
     assert near_copies.near_copies(docs).where("kept").count() == 4
+
+
+def test_hashing_many_texts_needs_little_memory():
+    texts = [" ".join(f"w{(i * 600 + k) * 7919 % 10**7}" for k in range(600)) for i in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    whole = shingle_sets(texts[:200], near_copies.SHINGLE_WORDS)
+    tracemalloc.start()
+    try:
+        sketches = list(near_copies._sketch([batch]))
+        sets = near_copies._all_sets(batch.column("text").to_pandas())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(s.num_rows for s in sketches) == len(sets[1]) - 1 == len(texts)
+    assert (sets[1][:201] == whole[1]).all() and (sets[0][:whole[1][-1]] == whole[0]).all()
+    assert peak < 100_000_000
