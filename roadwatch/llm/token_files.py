@@ -17,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.llm.texts import text_runs
+
 MOST_BITS = 20
 STRIDE = 256
 
@@ -61,6 +63,8 @@ def code_words(lengths: np.ndarray) -> np.ndarray:
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     words, word, before = np.zeros(len(lengths), np.uint64), 0, 0
+    if not len(order):
+        return words
     sizes, starts = np.unique(lengths[order], return_index=True)
     for size, ids in zip(sizes.tolist(), np.split(order, starts[1:]), strict=True):
         word <<= size - before
@@ -137,8 +141,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compress(lengths: np.ndarray):
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before, part = code_words(lengths), 0, TaskContext.get().partitionId()
-        for batch in batches:
+        words = code_words(lengths)
+        for batch in text_runs(batches, "tokens"):
             data, offsets = _flat(batch.column("tokens"))
             ids, offsets = data.view("<u4"), offsets // 4
             counts = np.diff(offsets)
@@ -151,13 +155,29 @@ def _compress(lengths: np.ndarray):
             payload = pa.Array.from_buffers(pa.binary(), len(batch), [
                 None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(bits.tobytes())])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(batch), part, np.int32)), pa.array(before + offsets[:-1]), batch.column("id"),
-                pa.array(counts), _lists((at[marks] - cuts[document] * 8).astype(np.int32), ends), payload,
-            ], ["part", "start", "id", "n_tokens", "checkpoints", "bits"])
-            before += int(offsets[-1])
+                batch.column("id"), pa.array(counts), _lists((at[marks] - cuts[document] * 8).astype(np.int32), ends), payload,
+            ], ["id", "n_tokens", "checkpoints", "bits"])
     return compress
 
 
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the part that a row is written to, and the number of ids before it in that part."""
+    before, part = 0, TaskContext.get().partitionId()
+    for batch in batches:
+        ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
+        starts = np.append(before, ends)[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), part, np.int32)), pa.array(starts), *batch.columns],
+                                         ["part", "start", *batch.schema.names])
+        before = int(ends[-1]) if len(ends) else before
+
+
+def _in_order(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
+    """Rows of the ``documents`` table, compressed first, so that ordering moves a fraction of the bytes."""
+    row = f"id {tokens.schema['id'].dataType.simpleString()}, n_tokens long, checkpoints array<int>, bits binary"
+    ordered = tokens.mapInArrow(_compress(lengths), row).repartitionByRange("id").sortWithinPartitions("id")
+    return ordered.mapInArrow(_place, f"part int, start long, {row}")
+
+
 def write_token_files(tokens: DataFrame, folder: str) -> None:
     """Write ``id, tokens`` (unsigned 32-bit ids, at least one a row) in ascending order of ``id``.
 
@@ -171,10 +191,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     lengths = code_lengths(totals)
     code = pd.DataFrame({"token": np.arange(len(lengths)), "bits": lengths})
     spark.createDataFrame(code, "token long, bits long").coalesce(1).write.parquet(f"{folder}/code")
-    kind = tokens.schema["id"].dataType.simpleString()
-    ordered = tokens.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(_compress(lengths), f"part int, start long, id {kind}, n_tokens long, checkpoints array<int>, bits binary"
-                       ).write.option("compression", "uncompressed").parquet(f"{folder}/documents")
+    _in_order(tokens, lengths).write.option("compression", "uncompressed").parquet(f"{folder}/documents")
 
 
 def _expand(lengths: np.ndarray):

@@ -73,6 +73,13 @@ def test_token_files_of_an_empty_table(spark):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_ids_are_compressed_before_they_are_ordered(spark):
+    rows = spark.createDataFrame([(1, b"\0\0\0\0")], "id long, tokens binary")
+    plan = token_files._in_order(rows, np.array([1]))._jdf.queryExecution().optimizedPlan().toString()
+    ordering = plan.index("RepartitionByExpression")
+    assert "compress" in plan[ordering:] and "_place" in plan[:ordering]
+
+
 def test_code_is_the_best_there_is():
     counts = np.random.default_rng(1).integers(1, 500, 300)
     heap, cost = counts.tolist(), 0
