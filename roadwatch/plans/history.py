@@ -166,36 +166,46 @@ def checkpoint_outages(spark: SparkSession, tables_dir: str, min_silence: int =
 # --- routes ------------------------------------------------------------------------------
 
 
+def _stops(spark, tables_dir) -> tuple[DataFrame, int]:
+    """Stops, and the number of passes."""
+    passes = _history(spark, tables_dir)
+    total = passes.count()
+    return routes.stops(passes, total), total
+
+
 def plate_route_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plate and day, the checkpoints that it passed, in order."""
-    return routes.daily_routes(routes.stops(_history(spark, tables_dir)))
+    return routes.daily_routes(_stops(spark, tables_dir)[0])
 
 
 def checkpoint_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and pair of checkpoints, the trips between them and their median duration."""
-    return routes.travel_times(routes.stops(_history(spark, tables_dir)))
+    found, total = _stops(spark, tables_dir)
+    return routes.travel_times(found, total=total)
 
 
 def origin_destination_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journeys per day by the checkpoints where they began and ended, and how many vehicles made them."""
-    return routes.origins_and_destinations(routes.stops(_history(spark, tables_dir)))
+    found, total = _stops(spark, tables_dir)
+    return routes.origins_and_destinations(found, total=total)
 
 
 def checkpoint_reach_times(spark: SparkSession, tables_dir: str, starts: int = 10) -> DataFrame:
     """How soon every checkpoint can be reached from the busiest ones, by the usual times between checkpoints."""
-    passes = _history(spark, tables_dir)
-    links = network.links(routes.trips(routes.stops(passes)))
-    return network.reach_times(links, network.busiest(passes, starts), run_dir(spark, "checkpoint_reach_times"))
+    found, total = _stops(spark, tables_dir)
+    links = network.links(routes.trips(found, total=total))
+    return network.reach_times(links, network.busiest(_history(spark, tables_dir), starts), run_dir(spark, "checkpoint_reach_times"))
 
 
 def cloned_plate_sightings(spark: SparkSession, tables_dir: str, max_speed: float = 200.0) -> DataFrame:
     """Stops too far from the plate's previous one for the time between: a cloned or misread plate."""
-    return routes.unreachable_stops(routes.stops(_history(spark, tables_dir)), _dimension(spark, tables_dir), max_speed)
+    found, total = _stops(spark, tables_dir)
+    return routes.unreachable_stops(found, _dimension(spark, tables_dir), max_speed, total)
 
 
 def watchlist_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles seen within a minute of a watched one at several checkpoints."""
-    return companions.companions(routes.stops(_history(spark, tables_dir)), _listed(spark, tables_dir))
+    return companions.companions(_stops(spark, tables_dir)[0], _listed(spark, tables_dir))
 
 
 # --- watchlist ------------------------------------------------------------------------------
