@@ -258,7 +258,7 @@ def unknown_checkpoint_passes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One located search document per plate and second."""
-    return documents.search_documents(located_passes(spark, tables_dir))
+    return documents.search_documents(located_passes(spark, tables_dir), _history(spark, tables_dir).count())
 
 
 def search_document_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
