@@ -20,7 +20,7 @@ from roadwatch.streaming import jobs
 from roadwatch.streaming.topic import topic_file_stream
 
 TO_END = {"availableNow": True}
-# Files of each micro-batch, where the topic is cut into several.
+# Files of each micro-batch, where the topic is cut into several: so many tasks can decode it.
 FILES = 24
 
 
@@ -145,7 +145,7 @@ def _run_by_arrival(spark: SparkSession, tables_dir: str, name: str, start, part
     cuts = topic.select(F.percentile_approx(arrival, shares)).first()[0] or []
     for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
         part = topic if low is None else topic.where(arrival > low)
-        (part if high is None else part.where(arrival <= high)).write.parquet(f"{out}/topic/part={i}")
+        (part if high is None else part.where(arrival <= high)).repartition(FILES).write.parquet(f"{out}/topic/part={i}")
         raw = topic_file_stream(spark, f"{out}/topic/part=*")
         start(raw, f"{out}/tables", f"{out}/checkpoint", trigger=TO_END).awaitTermination()
     return f"{out}/tables"
