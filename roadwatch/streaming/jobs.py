@@ -375,11 +375,19 @@ def load_archive(spark: SparkSession, out: str, path: str) -> None:
     last = store.read_batches(spark, table, schema).agg(F.max("batch_id")).first()[0]
     number = 0 if last is None else last + 1
     held = read_landed_history(spark, out).select(*PASS_FIELDS, F.lit(-1).alias("n"))
-    counts = archive.archived_passes(spark, path).withColumn("n", F.lit(1)).unionByName(held).groupBy(*PASS_FIELDS).agg(F.sum("n").alias("n"))
+    # Decoding costs the most, so both outputs share it; only rejects keep their text.
+    lines = archive.decode_pass_lines(archive.read_pass_lines(spark, path)).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+    passes = lines.where("reason is null").select(*PASS_FIELDS, F.lit(1).alias("n"))
+    counts = passes.unionByName(held).groupBy(*PASS_FIELDS).agg(F.sum("n").alias("n"))
     surplus = counts.where("n > 0").select(*PASS_FIELDS, F.explode(F.sequence(F.lit(1), F.col("n"))))
     added = surplus.select(*PASS_FIELDS, F.lit(None).cast("timestamp").alias("received_at"), event_day("time").alias("day"))
-    store.write_batch(archive.archive_rejects(spark, path), f"{out}/archive_rejects", number)
-    store.write_batch(added, table, number, ("day",))
+    try:
+        rejects = lines.where("reason is not null").select("source_file", "value", "reason")
+        store.write_batch(rejects, f"{out}/archive_rejects", number)
+        store.write_batch(added, table, number, ("day",))
+    finally:
+        lines.unpersist()
 
 
 def read_archive_rejects(spark: SparkSession, out: str) -> DataFrame:
