@@ -15,6 +15,8 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: str, limit: int = RUN_B
     """Cut batches so that the texts of each part take about ``limit`` bytes, or one longer text.
 
     Every text stays whole.  A column of lists is cut by the number of elements.
+    Memory that Arrow no longer uses goes back to the system after each batch,
+    since the worker lives on and later steps share the executor with it.
     """
     for batch in batches:
         texts = batch.column(column)
@@ -25,3 +27,4 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: str, limit: int = RUN_B
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()

@@ -16,7 +16,8 @@ from roadwatch.llm.encode import ranges
 from roadwatch.llm.texts import text_runs
 from roadwatch.llm.words import words
 
-RUN_BYTES = 4_000_000
+# Bytes of text split into words at once, which takes tens of times as much memory.
+RUN_BYTES = 2_000_000
 # Stands between words that are encoded together; it must be a token of its own.
 _BETWEEN = "\x01"
 

@@ -2,10 +2,14 @@ import heapq
 import os
 
 import numpy as np
+import psutil
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.llm import encode, pieces, token_files, tokens
+from roadwatch.llm.texts import text_runs
+from roadwatch.llm.words import words
 from roadwatch.session import run_dir
 from tests.llm.rows import empty_documents, odd_documents, odd_texts
 
@@ -67,6 +71,18 @@ def test_tokens_match_the_library_and_return_from_files(spark):
         start += len(expected)
 
 
+def test_memory_of_a_batch_goes_back_to_the_system():
+    def held():
+        return psutil.Process().memory_info().rss / 1e6
+
+    numbers = np.random.default_rng(1).integers(0, 10**9, (2000, 500))
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(map(str, row)) for row in numbers])], ["text"])
+    for run in text_runs(iter([batch]), "text", 4_000_000):
+        found = words(run.column("text"))
+        working = held()
+    assert len(found.codes) and held() < working - 15
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = run_dir(spark, "test_token_files")
     token_files.write_token_files(empty_documents(spark).select(F.col("doc_id").alias("id"), F.lit(b"").alias("tokens")), folder)
