@@ -20,6 +20,8 @@ from roadwatch.llm.words import words
 RUN_BYTES = 2_000_000
 # Stands between words that are encoded together; it must be a token of its own.
 _BETWEEN = "\x01"
+# Words encoded as one line; the library takes longer for each word of longer lines.
+LINE_WORDS = 100
 
 
 class WordEncoder:
@@ -47,10 +49,10 @@ class WordEncoder:
         return [np.array(e.ids, np.uint32) for start in range(0, len(texts), 16)
                 for e in self._tokenizer.encode_batch_fast(texts[start:start + 16], add_special_tokens=False)]
 
-    def _learn(self, new: list[str], keys: np.ndarray) -> None:
-        """Encode words not seen before."""
+    def _learn(self, new: list[str], keys: np.ndarray, places: np.ndarray) -> None:
+        """Encode words not seen before; their ``keys`` are in order and go before those at ``places``."""
         plain = [w if _BETWEEN not in w else "" for w in new]
-        lines = self._encode([f" {_BETWEEN} ".join(plain[i:i + 1000]) + f" {_BETWEEN}" for i in range(0, len(plain), 1000)])
+        lines = self._encode([f" {_BETWEEN} ".join(plain[i:i + LINE_WORDS]) + f" {_BETWEEN}" for i in range(0, len(plain), LINE_WORDS)])
         ids = np.concatenate([np.zeros(0, np.uint32), *lines])
         ends = np.flatnonzero(ids == self._between)
         counts = np.diff(np.append(-1, ends)) - 1
@@ -60,14 +62,9 @@ class WordEncoder:
             own = self._encode([new[i]])[0]
             starts[i], counts[i] = len(ids), len(own)
             ids = np.append(ids, own)
-        keys = np.append(self._keys, keys)
-        order = np.argsort(keys)
-        self._starts = np.append(self._starts, starts + len(self._ids))[order]
-        self._counts = np.append(self._counts, counts)[order]
-        self._keys, self._ids = keys[order], np.append(self._ids, ids)
-
-    def _places(self, keys: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(self._keys, keys), max(0, len(self._keys) - 1))
+        self._starts = np.insert(self._starts, places, starts + len(self._ids))
+        self._counts = np.insert(self._counts, places, counts)
+        self._keys, self._ids = np.insert(self._keys, places, keys), np.append(self._ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the offsets between texts."""
@@ -78,11 +75,19 @@ class WordEncoder:
         keys = SubstringHashes(buffer).between(offsets[:-1], offsets[1:])
         if len(self._keys) > self._most:
             self._forget()
-        new = self._keys[self._places(keys)] != keys if len(self._keys) else np.ones(len(keys), bool)
+        # Looked up in order, neighbours are found in memory that was just read.
+        order = np.argsort(keys)
+        keys = keys[order]
+        places = np.searchsorted(self._keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = places < len(self._keys)
+        new[inside] = self._keys[places[inside]] != keys[inside]
         if new.any():
-            self._learn(found.distinct.filter(pa.array(new)).to_pylist(), keys[new])
-        places = self._places(keys)
-        starts, counts = self._starts[places][found.codes], self._counts[places][found.codes]
+            self._learn(found.distinct.take(pa.array(order[new])).to_pylist(), keys[new], places[new])
+            places += np.cumsum(new) - new
+        place = np.empty_like(places)
+        place[order] = places
+        starts, counts = self._starts[place][found.codes], self._counts[place][found.codes]
         return self._ids[ranges(starts, counts)], np.append(0, np.cumsum(counts))[found.offsets]
 
 

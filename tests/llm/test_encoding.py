@@ -71,6 +71,24 @@ def test_tokens_match_the_library_and_return_from_files(spark):
         start += len(expected)
 
 
+def test_words_learnt_over_many_calls_keep_their_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = f"{FOLDER}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read(), most=3000)
+    library, lines, encode_lines = Tokenizer.from_file(path), [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: lines.extend(texts) or encode_lines(texts))
+    rng = np.random.default_rng(1)
+    for _ in range(8):
+        texts = [" ".join(f"{'abcdefghij'[n % 10]}x{n}," for n in rng.integers(0, 5000, 400)) for _ in range(3)]
+        ids, offsets = encoder.encode(pa.array([*texts, None]))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [*expected, []]
+    # Long lines cost more for each word.
+    assert max(len(line.split()) for line in lines) <= 2 * 100
+
+
 def test_memory_of_a_batch_goes_back_to_the_system():
     def held():
         return psutil.Process().memory_info().rss / 1e6
